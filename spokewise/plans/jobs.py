@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.plans import feeds, insights, reports, views
-from spokewise.sources.tables import read_table
+from spokewise.operators import quality
+from spokewise.plans import feeds, insights, lag, parsing, pipelines, reports, views
+from spokewise.session import scratch_path
+from spokewise.sources import messages as msg
+from spokewise.sources.tables import read_table, read_table_with_row_ids, write_side_table
 
 RECORDS = "theft_records"
 REPORTS = "theft_reports"
@@ -193,3 +196,85 @@ def approx_distinct_incidents_by_division(spark: SparkSession, data_dir: str) ->
 
 def approx_cost_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.approx_cost_quantiles_by_type(records(spark, data_dir))
+
+
+# -- cleaning the raw export ---------------------------------------------------------
+
+
+def reports_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, REPORTS)
+
+
+def parse_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsing.date_parsing(reports_raw(spark, data_dir))
+
+
+def coerce_report_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsing.number_parsing(reports_raw(spark, data_dir))
+
+
+def normalize_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsing.text_normalization(reports_raw(spark, data_dir))
+
+
+def _cleaned_reports(spark: SparkSession, data_dir: str) -> pipelines.CleanRun:
+    return pipelines.clean_export(reports_raw(spark, data_dir), scratch_path(spark, "clean-reports"))
+
+
+def clean_theft_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cleaned_reports(spark, data_dir).rows
+
+
+def report_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cleaned_reports(spark, data_dir).null_profile
+
+
+def quarantine_rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_table_with_row_ids(spark, data_dir, REPORTS, "_row")
+    rejected = quality.rejected_rows(raw, row_id="_row")
+    return write_side_table(rejected, scratch_path(spark, "rejected-reports"))
+
+
+def reporting_lag_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lag.reporting_lag_by_division(_cleaned_reports(spark, data_dir).rows)
+
+
+def load_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = scratch_path(spark, "analysis-table")
+    clean = _cleaned_reports(spark, data_dir).rows
+    return pipelines.load_analysis_table(
+        spark, clean, f"{out}/cleaned_csv", table_name="spokewise_theft_records", table_path=f"{out}/table"
+    )
+
+
+# -- the message topic ------------------------------------------------------------------
+
+
+def topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, MESSAGES)
+
+
+def decode_theft_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return msg.decode_pairs(topic(spark, data_dir))
+
+
+def normalize_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return msg.key_profile(topic(spark, data_dir))
+
+
+def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return write_side_table(msg.quarantine(topic(spark, data_dir)), scratch_path(spark, "bad-messages"))
+
+
+def _consumed(spark: SparkSession, data_dir: str) -> pipelines.CleanRun:
+    out = scratch_path(spark, "consume-export")
+    destinations = [f"{out}/local/theft_export_cleaned", f"{out}/object_store/theft_export_cleaned"]
+    return pipelines.consume_and_export(spark, topic(spark, data_dir), out, destinations)
+
+
+def consume_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _consumed(spark, data_dir).rows
+
+
+def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipelines.stage_counts(topic(spark, data_dir))

@@ -130,3 +130,25 @@ ANALYSIS_RENAMES = {
 # Status values the reports test for.
 RECOVERED = "RECOVERED"
 STOLEN = "STOLEN"
+
+
+_SIMPLE_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "decimal(12,2)": T.DecimalType(12, 2),
+}
+
+
+def clean_type(column: str) -> T.DataType:
+    """Spark type of a cleaned column; columns the cleaner does not type are text."""
+    if column in DATE_COLUMNS:
+        return T.TimestampNTZType()
+    if column in NUMERIC_TYPES:
+        return _SIMPLE_TYPES[NUMERIC_TYPES[column]]
+    return T.StringType()
+
+
+def clean_schema(columns: list[str]) -> T.StructType:
+    """Schema of cleaned rows with the given columns, in order."""
+    return T.StructType([T.StructField(c, clean_type(c)) for c in columns])
