@@ -15,6 +15,8 @@ from spokewise.plans import feeds, insights, lag, parsing, pipelines, reports, v
 from spokewise.session import scratch_path
 from spokewise.sources import messages as msg
 from spokewise.sources.tables import read_table, read_table_with_row_ids, write_side_table
+from spokewise.streaming import pipelines as streams
+from spokewise.streaming import sources as stream_sources
 
 RECORDS = "theft_records"
 REPORTS = "theft_reports"
@@ -278,3 +280,46 @@ def consume_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.stage_counts(topic(spark, data_dir))
+
+
+# -- streaming over the topic ------------------------------------------------------------
+#
+# The data folder is the topic: its message table is the one file the stream
+# finds there. Each job call is a fresh consumer (new checkpoint) that drains
+# the topic and stops.
+
+
+def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_sources.message_stream(spark, data_dir, file_glob=f"{MESSAGES}.parquet")
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = scratch_path(spark, name)
+    return f"{base}/checkpoint", f"{base}/output"
+
+
+def stream_resume_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint, output = _stream_dirs(spark, "stream-resume")
+    return streams.resume_messages(message_stream(spark, data_dir), checkpoint, output)
+
+
+def stream_dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint, output = _stream_dirs(spark, "stream-dedup")
+    return streams.dedup_reports(message_stream(spark, data_dir), checkpoint, output)
+
+
+def stream_clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint, output = _stream_dirs(spark, "stream-clean")
+    return streams.clean_incidents_to_table(
+        message_stream(spark, data_dir), checkpoint, f"{output}/table", f"{output}/quarantine"
+    )
+
+
+def stream_division_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint, output = _stream_dirs(spark, "stream-division-counts")
+    return streams.division_counts(message_stream(spark, data_dir), checkpoint, output)
+
+
+def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint, output = _stream_dirs(spark, "stream-arrival-windows")
+    return streams.arrival_windows(message_stream(spark, data_dir), checkpoint, output)

@@ -120,3 +120,17 @@ def stage_counts(messages_df: DataFrame) -> DataFrame:
     columns = msg.discover_columns(objects)
     cleaned = cleaning.clean_incidents(msg.to_raw_rows(objects, columns))
     return stage_shapes(messages_df, objects, columns, cleaned)
+
+
+def publish_export(
+    spark: SparkSession, csv_path: str, topic: str, kafka_servers: str | None = None
+) -> DataFrame:
+    """Publish a headed CSV export to a topic, one unkeyed JSON message per record.
+
+    Every value is read as text (no inference), missing fields become ``''``,
+    and nothing is de-duplicated, validated or reordered. A missing CSV path is
+    an error. Returns one row: ``messages_sent``, counted during the write.
+    """
+    raw = csv_io.csv_scan(spark, csv_path)
+    sent = msg.topic_publish(msg.json_encode(raw), topic, kafka_servers)
+    return spark.createDataFrame([(sent,)], "messages_sent bigint")
