@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.operators import quality
-from spokewise.plans import feeds, insights, lag, parsing, pipelines, reports, views
-from spokewise.session import scratch_path
+from spokewise.plans import aliases, feeds, insights, lag, models, parsing, pipelines, reports, spatial, views
+from spokewise.session import checkpoint_root, scratch_path
 from spokewise.sources import messages as msg
 from spokewise.sources.tables import read_table, read_table_with_row_ids, write_side_table
 from spokewise.streaming import pipelines as streams
@@ -323,3 +323,28 @@ def stream_division_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint, output = _stream_dirs(spark, "stream-arrival-windows")
     return streams.arrival_windows(message_stream(spark, data_dir), checkpoint, output)
+
+
+# -- spatial, models and alias discovery -----------------------------------------------
+
+
+def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return spatial.hotspot_regions(records(spark, data_dir))
+
+
+def hotspot_clusters_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.hotspot_clusters_kmeans(records(spark, data_dir))
+
+
+def recovery_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.recovery_likelihood_model(records(spark, data_dir))
+
+
+def cost_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.cost_imputation_model(records(spark, data_dir))
+
+
+def make_alias_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return aliases.make_alias_discovery(records(spark, data_dir))
