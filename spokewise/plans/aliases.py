@@ -7,9 +7,10 @@ kinds of evidence link spellings, each as an equi-join over distinct spellings
 
 * the same *key*: letters and digits only, generic words such as BICYCLE,
   BIKES or CYCLES removed;
-* one edit apart (a typo), for keys of at least five characters: spellings
-  sharing a one-character deletion are candidates (exact for edit distance
-  one), then checked with ``levenshtein``;
+* one edit apart (a typo: one character inserted, deleted or replaced, or two
+  neighbours swapped), for keys of at least five characters: keys sharing a
+  one-character deletion are the candidates (every such pair shares one), then
+  each candidate pair is checked exactly;
 * a two-letter code and the most frequent key of three or more characters
   starting with those letters.
 
@@ -47,6 +48,23 @@ def _deletions(key: str = "key"):
     return F.array_union(F.array(k), dropped)
 
 
+def _swapped(a: str, b: str):
+    """True when ``b`` is ``a`` with two neighbouring characters swapped."""
+    x, y = F.col(a), F.col(b)
+    positions = F.sequence(F.lit(1), F.greatest(F.length(x) - 1, F.lit(1)))
+    swap = F.exists(
+        positions,
+        lambda i: F.concat(F.substring(x, 1, i - 1), F.substring(x, i + 1, 1), F.substring(x, i, 1),
+                           F.substring(x, i + 2, 1 << 20)) == y,
+    )
+    return (F.length(x) == F.length(y)) & (F.length(x) >= 2) & swap
+
+
+def one_edit_apart(a: str, b: str):
+    """At most one insertion, deletion, replacement or swap of neighbours."""
+    return (F.levenshtein(F.col(a), F.col(b)) <= 1) | _swapped(a, b)
+
+
 def make_alias_discovery(t: DataFrame) -> DataFrame:
     """One row per raw make spelling with its proposed brand and group evidence."""
     spellings = (
@@ -67,12 +85,13 @@ def make_alias_discovery(t: DataFrame) -> DataFrame:
     long_keys = keys.where(F.length("key") >= MIN_TYPO_LENGTH).select("key")
     dels = long_keys.select("key", F.explode(_deletions("key")).alias("d"))
     typo = (
-        dels.alias("a")
-        .join(dels.alias("b"), "d")
-        .where(F.col("a.key") < F.col("b.key"))
-        .where(F.levenshtein(F.col("a.key"), F.col("b.key")) <= 1)
-        .select(F.col("a.key").alias("src"), F.col("b.key").alias("dst"))
+        dels.withColumnRenamed("key", "ka")
+        .join(dels.withColumnRenamed("key", "kb"), "d")
+        .where(F.col("ka") < F.col("kb"))
+        .select("ka", "kb")
         .distinct()
+        .where(one_edit_apart("ka", "kb"))
+        .select(F.col("ka").alias("src"), F.col("kb").alias("dst"))
     )
 
     # Evidence 3: two-letter codes to the most frequent longer key with that prefix.
