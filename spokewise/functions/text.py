@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing runs of Unicode white space (tabs, newlines, no-break spaces...).
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, ogham space, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: str | Column) -> Column:
@@ -15,7 +21,7 @@ def _col(c: str | Column) -> Column:
 
 def strip(text: str | Column) -> Column:
     """Remove all leading and trailing Unicode white space; inner spacing is kept."""
-    return F.regexp_replace(_col(text), _OUTER_SPACE, "")
+    return F.btrim(_col(text), F.lit(UNICODE_WHITE_SPACE))
 
 
 def normalize_text(text: str | Column) -> Column:
