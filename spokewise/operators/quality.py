@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.text import normalize_name
 from spokewise.operators import cleaning
+from spokewise.operators.evaluation import evaluate_once
 
 
 def _q(name: str):
@@ -57,7 +58,9 @@ def rejected_rows(raw: DataFrame, row_id: str | None = None) -> DataFrame:
     Duplicates are found without ranking inside a group: the kept row of each
     cleaned-row group is a ``min`` aggregate (map-side partial, so a group
     holding a large share of all rows costs nothing extra), and the other rows
-    are found by an anti-join on the unique row id.
+    are found by an anti-join on the unique row id. The parsed rows feed three
+    branches, so they are persisted (recomputed from the scan if an executor
+    holding them is lost); the caller writes the result and may unpersist.
     """
     rid = "_rid"
     if row_id is None:
@@ -77,6 +80,8 @@ def rejected_rows(raw: DataFrame, row_id: str | None = None) -> DataFrame:
         .transform(cleaning.coerce_numerics)
         .transform(cleaning.normalize_text)
         .transform(cleaning.drop_geometry)
+        .transform(evaluate_once)
+        .persist()
     )
     clean_cols = [n for n in names if n != "geometry"]
     has_date = F.col("occ_date").isNotNull() if "occ_date" in clean_cols else F.lit(True)

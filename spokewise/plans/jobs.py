@@ -14,7 +14,7 @@ from spokewise.operators import quality
 from spokewise.plans import aliases, feeds, insights, lag, models, parsing, pipelines, reports, spatial, views
 from spokewise.session import checkpoint_root, scratch_path
 from spokewise.sources import messages as msg
-from spokewise.sources.tables import read_table, read_table_with_row_ids, write_side_table
+from spokewise.sources.tables import read_table, read_table_with_row_ids, spread, write_side_table
 from spokewise.streaming import pipelines as streams
 from spokewise.streaming import sources as stream_sources
 
@@ -204,7 +204,7 @@ def approx_cost_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def reports_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, REPORTS)
+    return spread(read_table(spark, data_dir, REPORTS))
 
 
 def parse_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +232,7 @@ def report_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_table_with_row_ids(spark, data_dir, REPORTS, "_row")
+    raw = spread(read_table_with_row_ids(spark, data_dir, REPORTS, "_row"))
     rejected = quality.rejected_rows(raw, row_id="_row")
     return write_side_table(rejected, scratch_path(spark, "rejected-reports"))
 
@@ -253,7 +253,7 @@ def load_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, MESSAGES)
+    return spread(read_table(spark, data_dir, MESSAGES))
 
 
 def decode_theft_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +290,12 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_sources.message_stream(spark, data_dir, file_glob=f"{MESSAGES}.parquet")
+    """The data folder's message table as a stream, spread over the session's cores.
+
+    The table is a single file, which the file source would read in one task.
+    """
+    stream = stream_sources.message_stream(spark, data_dir, file_glob=f"{MESSAGES}.parquet")
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:

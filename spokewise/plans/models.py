@@ -64,11 +64,17 @@ def recovery_pipeline() -> Pipeline:
 
 
 def _balanced(features: DataFrame) -> DataFrame:
-    """Weight classes inversely to their frequency (recoveries are rare)."""
-    rate = features.agg(F.avg("label")).scalar()
-    pos = F.lit(0.5) / rate
-    neg = F.lit(0.5) / (F.lit(1.0) - rate)
-    return features.withColumn("weight", F.when(F.col("label") == 1.0, pos).otherwise(neg))
+    """Weight classes inversely to their frequency (recoveries are rare).
+
+    The recovery rate is one aggregate number, fetched once and passed to the
+    training data as a literal.
+    """
+    rate = features.agg(F.avg("label")).first()[0] or 0.0
+    if rate in (0.0, 1.0):
+        return features.withColumn("weight", F.lit(1.0))
+    return features.withColumn(
+        "weight", F.when(F.col("label") == 1.0, F.lit(0.5 / rate)).otherwise(F.lit(0.5 / (1.0 - rate)))
+    )
 
 
 def recovery_likelihood_model(t: DataFrame, test_fraction: float = 0.2, seed: int = 11) -> DataFrame:

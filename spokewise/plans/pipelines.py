@@ -65,15 +65,16 @@ def consume_and_export(
     With no messages at all the destinations are left untouched. Every write
     raises on failure (nothing is only printed).
     """
-    classified = msg.classify(messages_df)
+    classified = msg.classify(messages_df).persist()
     quarantined = write_side_table(
         classified.where(F.col("reason").isNotNull()).drop("_fields"), f"{out_dir}/quarantine"
     )
     objects = classified.where(F.col("reason").isNull())
-    columns = msg.discover_columns(objects)
-    raw = msg.to_raw_rows(objects, columns)
+    spellings = msg.discover_spellings(objects)
+    columns = list(spellings)
+    raw = msg.to_raw_rows(objects, columns, spellings)
     rows = write_side_table(cleaning.clean_incidents(raw), f"{out_dir}/cleaned")
-    stages = write_side_table(stage_shapes(messages_df, objects, columns, rows), f"{out_dir}/stages")
+    stages = write_side_table(stage_shapes(classified, objects, columns, rows), f"{out_dir}/stages")
     _log_table("stage shapes", stages)
     profile = write_side_table(quality.null_profile(rows), f"{out_dir}/null_profile")
     _log_table("missing values after cleaning", profile)
@@ -83,6 +84,7 @@ def consume_and_export(
             csv_io.csv_sink(rows, uri)
     else:
         log.info("no messages consumed; exports left untouched")
+    classified.unpersist()
     return CleanRun(rows=rows, null_profile=profile, stages=stages, quarantined=quarantined)
 
 
@@ -117,8 +119,9 @@ def load_analysis_table(
 def stage_counts(messages_df: DataFrame) -> DataFrame:
     """Shapes of a batch clean of the topic, computed without writing any export."""
     objects = msg.classify(messages_df).where(F.col("reason").isNull())
-    columns = msg.discover_columns(objects)
-    cleaned = cleaning.clean_incidents(msg.to_raw_rows(objects, columns))
+    spellings = msg.discover_spellings(objects)
+    columns = list(spellings)
+    cleaned = cleaning.clean_incidents(msg.to_raw_rows(objects, columns, spellings))
     return stage_shapes(messages_df, objects, columns, cleaned)
 
 
@@ -129,7 +132,7 @@ def publish_export(
 
     Every value is read as text (no inference), missing fields become ``''``,
     and nothing is de-duplicated, validated or reordered. A missing CSV path is
-    an error. Returns one row: ``messages_sent``, counted during the write.
+    an error. Returns one row: ``messages_sent``, the number of messages written.
     """
     raw = csv_io.csv_scan(spark, csv_path)
     sent = msg.topic_publish(msg.json_encode(raw), topic, kafka_servers)

@@ -136,10 +136,10 @@ def dedup_reports(stream: DataFrame, checkpoint: str, output: str) -> DataFrame:
 def decoded_rows(stream: DataFrame, columns: list[str] = STREAM_COLUMNS) -> DataFrame:
     """Decode a message stream to raw text rows (fixed columns) plus bad-message fields."""
     classified = msg.classify(stream)
-    norm = msg.normalized_fields(F.col("_fields"))
+    values = msg.column_values(F.col("_fields"), columns)
     return classified.select(
         "msg_offset", "topic_partition", "arrival_ts", "value", "reason",
-        *[norm.getItem(c).alias(c) for c in columns],
+        *[values[c].alias(c) for c in columns],
     )
 
 
@@ -170,10 +170,14 @@ def clean_incidents_to_table(stream: DataFrame, checkpoint: str, table: str, qua
 
     def write(batch: DataFrame, batch_id: int) -> None:
         is_bad = F.col("_bad_reason").isNotNull()
-        batch.where(~is_bad).select(*clean_cols).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-        batch.where(is_bad).select(*[F.col(f"_bad_{c}").alias(c) for c, _ in _BAD_SOURCE]).write.mode(
-            "overwrite"
-        ).parquet(f"{quarantine}/batch={batch_id}")
+        batch.persist()
+        try:
+            batch.where(~is_bad).select(*clean_cols).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+            batch.where(is_bad).select(*[F.col(f"_bad_{c}").alias(c) for c, _ in _BAD_SOURCE]).write.mode(
+                "overwrite"
+            ).parquet(f"{quarantine}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     with rocksdb_state(spark):
         _drain(both.writeStream.outputMode("append").foreachBatch(write), checkpoint)
