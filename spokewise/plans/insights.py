@@ -273,3 +273,25 @@ def approx_cost_quantiles_by_type(t: DataFrame, accuracy: int = 10000) -> DataFr
         )
         .orderBy("bike_type")
     )
+
+
+def area_thefts(clean: DataFrame) -> DataFrame:
+    """Thefts, share, recoveries and recovery rate per neighbourhood of the cleaned export.
+
+    The analysis table has no neighbourhood; the export's area name does
+    (``Name (number)``), so this answers "which areas have the most thefts"
+    from cleaned rows. A missing area name is a group of its own (null).
+    """
+    return (
+        clean.groupBy("area_name")
+        .agg(n().alias("theft_count"), recovered().alias("recovered"))
+        .withColumn("_all", total_over_groups("theft_count"))
+        .select(
+            "area_name",
+            "theft_count",
+            rate("theft_count", "_all").alias("percentage"),
+            "recovered",
+            rate("recovered", "theft_count").alias("recovery_rate"),
+        )
+        .orderBy(F.desc("theft_count"), F.asc_nulls_last("area_name"))
+    )

@@ -353,3 +353,7 @@ def cost_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def make_alias_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
     return aliases.make_alias_discovery(records(spark, data_dir))
+
+
+def area_thefts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.area_thefts(_cleaned_reports(spark, data_dir).rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from spokewise.plans import feeds, insights, jobs, reports, views
+from spokewise.sources import messages
 
 REFERENCE_SQL = {
     "yearly_share": reports.YEARLY_SHARE_SQL,
@@ -41,6 +42,8 @@ REFERENCE_SQL = {
     "multi_bike_incidents": insights.MULTI_BIKE_INCIDENTS_SQL,
     "division_hour_heatmap": insights.DIVISION_HOUR_HEATMAP_SQL,
     "hotspot_grid": insights.HOTSPOT_GRID_SQL,
+    "decode_theft_messages": messages.DECODE_THEFT_MESSAGES_SQL,
+    "normalize_message_keys": messages.NORMALIZE_MESSAGE_KEYS_SQL,
 }
 
 

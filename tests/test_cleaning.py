@@ -93,3 +93,14 @@ def test_load_analysis_table_refills_text(spark, sf001):
     clean = jobs.clean_theft_reports(spark, sf001)
     assert table.count() == clean.count()
     assert table.where(F.col("bike_colour").isNull() | F.col("division").isNull()).count() == 0
+
+
+def test_area_thefts_counts_cleaned_rows(spark, sf001):
+    clean = jobs.clean_theft_reports(spark, sf001).toPandas()
+    got = {r.area_name: (r.theft_count, r.recovered) for r in jobs.area_thefts(spark, sf001).collect()}
+    expected = {
+        area: (len(group), int((group["status"] == "RECOVERED").sum()))
+        for area, group in clean.groupby(clean["area_name"].fillna("<none>"), dropna=False)
+    }
+    assert {("<none>" if k is None else k): v for k, v in got.items()} == expected
+    assert sum(v[0] for v in got.values()) == len(clean)

@@ -1,4 +1,4 @@
-"""Every report, view and feed equals its plain-SQL restatement run by DuckDB.
+"""Every report, view and feed, and the message decoders, equal their plain-SQL restatements in DuckDB.
 
 Run over the regular and the deliberately messy copy of the tables, which
 carries nulls, repeated rows and repeated keys.
@@ -14,7 +14,7 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_root
 from tests.reference_queries import REFERENCE_SQL, job
 
-UNORDERED = {"map_points", "hotspot_grid"}
+UNORDERED = {"map_points", "hotspot_grid", "decode_theft_messages"}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
