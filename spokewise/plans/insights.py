@@ -176,7 +176,11 @@ FROM p ORDER BY division, occ_year
 
 
 def multi_bike_incidents(t: DataFrame, min_bikes: int = 2) -> DataFrame:
-    """Incidents listing at least ``min_bikes`` bike rows, with total value and divisions."""
+    """Incidents listing at least ``min_bikes`` bike rows, with total value and divisions.
+
+    One row per incident, unordered: the result grows with the data, and a
+    global sort would add a range shuffle that no reader needs.
+    """
     return (
         t.groupBy("event_unique_id")
         .agg(
@@ -185,7 +189,6 @@ def multi_bike_incidents(t: DataFrame, min_bikes: int = 2) -> DataFrame:
             F.count_distinct("division").alias("divisions"),
         )
         .where(F.col("bikes") >= min_bikes)
-        .orderBy(F.desc("bikes"), "event_unique_id")
     )
 
 
@@ -193,7 +196,6 @@ MULTI_BIKE_INCIDENTS_SQL = """
 SELECT event_unique_id, count(*) AS bikes, CAST(sum(bike_cost) AS DECIMAL(22,2)) AS total_cost,
        count(DISTINCT division) AS divisions
 FROM theft_records GROUP BY event_unique_id HAVING count(*) >= 2
-ORDER BY bikes DESC, event_unique_id
 """
 
 

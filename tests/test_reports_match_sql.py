@@ -14,7 +14,7 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_root
 from tests.reference_queries import REFERENCE_SQL, job
 
-UNORDERED = {"map_points", "hotspot_grid", "decode_theft_messages"}
+UNORDERED = {"map_points", "hotspot_grid", "decode_theft_messages", "multi_bike_incidents"}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
