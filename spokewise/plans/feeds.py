@@ -77,6 +77,13 @@ ORDER BY occ_year, month_number NULLS LAST, occ_month
 BREAKDOWN_DIMENSIONS = ("division", "premises", "bike_type")
 
 
+def breakdown(t: DataFrame, dim: str) -> DataFrame:
+    """Theft counts by one dimension (division, premises or bike type), largest first."""
+    if dim not in BREAKDOWN_DIMENSIONS:
+        raise ValueError(f"breakdown dimension must be one of {BREAKDOWN_DIMENSIONS}")
+    return t.groupBy(dim).agg(n().alias("theft_count")).orderBy(F.desc("theft_count"), F.asc_nulls_first(dim))
+
+
 def theft_breakdown(t: DataFrame, dims: Iterable[str] = BREAKDOWN_DIMENSIONS) -> DataFrame:
     """Theft counts by each of several dimensions, in one long table.
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from spokewise import schema
 from spokewise.operators import cleaning
 from spokewise.sources import messages as msg
+from spokewise.sources.csv_io import csv_sink
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -240,3 +241,10 @@ def arrival_windows(stream: DataFrame, checkpoint: str, output: str, lateness: s
     return _empty_if_missing(
         spark, output, row_schema, lambda: latest_per_key(spark, output, row_schema, ["window_start", "topic_partition"])
     )
+
+
+def export_clean_table(spark: SparkSession, table: str, uri: str) -> DataFrame:
+    """Export the appended cleaned rows as a headed CSV at ``uri`` (replacing it); returns the rows."""
+    rows = read_clean_table(spark, table)
+    csv_sink(rows, uri)
+    return rows
