@@ -13,6 +13,7 @@ RAW_COLS = [" _id ", "OCC_DATE", "Occ Hour", "LAT_WGS84", "LONG_WGS84", "BIKE_MA
 
 
 def raw_frame(spark, rows):
+    """Raw export rows; every value in these tests is made up."""
     return spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in RAW_COLS))
 
 

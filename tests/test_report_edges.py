@@ -13,7 +13,7 @@ from spokewise.plans import insights, reports, views
 
 
 def table(spark, rows):
-    """Analysis-table rows from dicts; unspecified columns are null."""
+    """Analysis-table rows from dicts (made-up values); unspecified columns are null."""
     names = schema.ANALYSIS_COLUMNS
     data = [tuple(r.get(c) for c in names) for r in rows]
     return spark.createDataFrame(data, schema.ANALYSIS_SCHEMA)
