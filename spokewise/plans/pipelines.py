@@ -94,13 +94,16 @@ def load_analysis_table(
     csv_uri: str,
     table_name: str | None = None,
     table_path: str | None = None,
+    partition_by: tuple[str, ...] = ("occ_year",),
 ) -> DataFrame:
     """Bulk-load cleaned rows, via their CSV export, into the typed analysis table.
 
     The cleaned rows are exported as CSV, read back with the cleaned types,
     renamed and projected to the 18 analysis columns; missing text becomes
     ``''`` (CSV cannot tell empty from missing). With ``table_name`` the result
-    is saved to the catalog, replacing the table (at ``table_path`` if given).
+    is saved to the catalog, replacing the table (at ``table_path`` if given),
+    partitioned by ``partition_by`` - by default the occurrence year, so the
+    year-range reports read only the partitions they need.
     """
     csv_io.csv_sink(clean, csv_uri)
     loaded = csv_io.csv_read_typed(spark, csv_uri, schema.clean_schema(clean.columns))
@@ -108,11 +111,11 @@ def load_analysis_table(
     text_cols = [f.name for f in schema.ANALYSIS_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
     table = table.fillna("", subset=text_cols)
     if table_name:
-        writer = table.write.mode("overwrite").format("parquet")
+        writer = table.write.mode("overwrite").format("parquet").partitionBy(*partition_by)
         if table_path:
             writer = writer.option("path", table_path)
         writer.saveAsTable(table_name)
-        return spark.table(table_name)
+        return spark.table(table_name).select(*schema.ANALYSIS_COLUMNS)
     return table
 
 

@@ -105,3 +105,11 @@ def test_area_thefts_counts_cleaned_rows(spark, sf001):
     }
     assert {("<none>" if k is None else k): v for k, v in got.items()} == expected
     assert sum(v[0] for v in got.values()) == len(clean)
+
+
+def test_loaded_table_prunes_years(spark, sf001):
+    from spokewise.plans import views
+
+    table = jobs.load_analysis_table(spark, sf001)
+    text = views.vw_yearly_trends(table)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(occ_year" in text and "occ_year#" in text
