@@ -21,6 +21,7 @@ from spokewise.plans.common import (
     total_over_groups,
     with_cost_mean,
 )
+from spokewise.plans.parsing import CLEAN_THEFT_REPORTS_SQL
 from spokewise.plans.reports import FIRST_YEAR, LAST_YEAR
 from spokewise.plans.sqltext import REC, avg_money, pct
 from spokewise.plans.views import MAKE_CLEAN_SQL, SEASON_SQL, TIME_OF_DAY_SQL
@@ -282,12 +283,15 @@ def area_thefts(clean: DataFrame) -> DataFrame:
 
     The analysis table has no neighbourhood; the export's area name does
     (``Name (number)``), so this answers "which areas have the most thefts"
-    from cleaned rows. A missing area name is a group of its own (null).
+    from cleaned rows. A missing area name is a group of its own (null). Area
+    names are an open vocabulary, so the share's denominator is a scalar
+    subquery (a distributed count) rather than a window over all groups.
     """
+    total = clean.agg(n()).scalar()
     return (
         clean.groupBy("area_name")
         .agg(n().alias("theft_count"), recovered().alias("recovered"))
-        .withColumn("_all", total_over_groups("theft_count"))
+        .withColumn("_all", total)
         .select(
             "area_name",
             "theft_count",
@@ -297,3 +301,12 @@ def area_thefts(clean: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("theft_count"), F.asc_nulls_last("area_name"))
     )
+
+
+AREA_THEFTS_SQL = f"""
+WITH clean AS ({CLEAN_THEFT_REPORTS_SQL})
+SELECT area_name, count(*) AS theft_count,
+       {pct("count(*)", "(SELECT count(*) FROM clean)")} AS percentage,
+       {REC} AS recovered, {pct(REC, "count(*)")} AS recovery_rate
+FROM clean GROUP BY area_name ORDER BY theft_count DESC, area_name NULLS LAST
+"""

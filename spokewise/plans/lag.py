@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.plans.parsing import CLEAN_THEFT_REPORTS_SQL
 from spokewise.plans.quantiles import lower_quantile
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -36,3 +37,15 @@ def reporting_lag_by_division(clean: DataFrame) -> DataFrame:
         .select("division", "reports", "median_lag_hours", "within_24h", "over_30_days")
         .orderBy("division")
     )
+
+
+REPORTING_LAG_BY_DIVISION_SQL = f"""
+WITH clean AS ({CLEAN_THEFT_REPORTS_SQL}),
+lags AS (
+  SELECT division, CAST(epoch_us(report_date) - epoch_us(occ_date) AS DOUBLE) / CAST({MICROS_PER_HOUR} AS DOUBLE) AS lag_hours
+  FROM clean WHERE division IS NOT NULL AND report_date IS NOT NULL
+)
+SELECT division, count(*) AS reports, quantile_disc(lag_hours, 0.5) AS median_lag_hours,
+       count(*) FILTER (WHERE lag_hours <= 24) AS within_24h, count(*) FILTER (WHERE lag_hours > 720) AS over_30_days
+FROM lags GROUP BY division ORDER BY division
+"""

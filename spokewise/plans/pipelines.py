@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from spokewise import schema
 from spokewise.operators import cleaning, quality
+from spokewise.plans.parsing import CLEAN_THEFT_REPORTS_SQL
 from spokewise.sources import csv_io, messages as msg
 from spokewise.sources.tables import write_side_table
 
@@ -140,3 +141,18 @@ def publish_export(
     raw = csv_io.csv_scan(spark, csv_path)
     sent = msg.topic_publish(msg.json_encode(raw), topic, kafka_servers)
     return spark.createDataFrame([(sent,)], "messages_sent bigint")
+
+
+def _loaded_column_sql(field) -> str:
+    source = {v: k for k, v in schema.ANALYSIS_RENAMES.items()}.get(field.name, field.name)
+    if isinstance(field.dataType, T.StringType):
+        return f"coalesce({source}, '') AS {field.name}"
+    if isinstance(field.dataType, T.TimestampNTZType):
+        return f"date_trunc('second', {source}) AS {field.name}"
+    return f"{source} AS {field.name}" if source != field.name else field.name
+
+
+LOAD_ANALYSIS_TABLE_SQL = f"""
+WITH clean AS ({CLEAN_THEFT_REPORTS_SQL})
+SELECT {", ".join(_loaded_column_sql(f) for f in schema.ANALYSIS_SCHEMA.fields)} FROM clean
+"""

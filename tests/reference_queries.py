@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from spokewise.plans import feeds, insights, jobs, reports, views
+from spokewise.plans import feeds, insights, jobs, lag, parsing, pipelines, reports, views
 from spokewise.sources import messages
 
 REFERENCE_SQL = {
@@ -44,6 +44,14 @@ REFERENCE_SQL = {
     "hotspot_grid": insights.HOTSPOT_GRID_SQL,
     "decode_theft_messages": messages.DECODE_THEFT_MESSAGES_SQL,
     "normalize_message_keys": messages.NORMALIZE_MESSAGE_KEYS_SQL,
+    "parse_report_dates": parsing.PARSE_REPORT_DATES_SQL,
+    "coerce_report_numbers": parsing.COERCE_REPORT_NUMBERS_SQL,
+    "normalize_report_text": parsing.NORMALIZE_REPORT_TEXT_SQL,
+    "clean_theft_reports": parsing.CLEAN_THEFT_REPORTS_SQL,
+    "report_null_profile": parsing.REPORT_NULL_PROFILE_SQL,
+    "load_analysis_table": pipelines.LOAD_ANALYSIS_TABLE_SQL,
+    "reporting_lag_by_division": lag.REPORTING_LAG_BY_DIVISION_SQL,
+    "area_thefts": insights.AREA_THEFTS_SQL,
 }
 
 

@@ -1,4 +1,5 @@
-"""Every report, view and feed, and the message decoders, equal their plain-SQL restatements in DuckDB.
+"""Reports, views, feeds, the cleaner and its parsers, and the message decoders equal their
+plain-SQL restatements run by DuckDB.
 
 Run over the regular and the deliberately messy copy of the tables, which
 carries nulls, repeated rows and repeated keys.
@@ -14,7 +15,11 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_root
 from tests.reference_queries import REFERENCE_SQL, job
 
-UNORDERED = {"map_points", "hotspot_grid", "decode_theft_messages", "multi_bike_incidents"}
+UNORDERED = {
+    "map_points", "hotspot_grid", "decode_theft_messages", "multi_bike_incidents", "parse_report_dates",
+    "coerce_report_numbers", "normalize_report_text", "clean_theft_reports", "report_null_profile",
+    "load_analysis_table",
+}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
