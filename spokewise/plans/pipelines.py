@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from spokewise import schema
 from spokewise.operators import cleaning, quality
-from spokewise.plans.parsing import CLEAN_THEFT_REPORTS_SQL
+from spokewise.plans.parsing import CLEAN_THEFT_REPORTS_SQL, clean_rows_sql, strip_sql
 from spokewise.sources import csv_io, messages as msg
 from spokewise.sources.tables import write_side_table
 
@@ -156,3 +156,36 @@ LOAD_ANALYSIS_TABLE_SQL = f"""
 WITH clean AS ({CLEAN_THEFT_REPORTS_SQL})
 SELECT {", ".join(_loaded_column_sql(f) for f in schema.ANALYSIS_SCHEMA.fields)} FROM clean
 """
+
+
+# -- the topic clean stated in DuckDB SQL (table ``theft_messages``) ----------------------
+
+# Columns the topic's objects carry, by normalised name (the export's plus the producer's file name).
+TOPIC_COLUMNS = schema.EXPORT_COLUMNS + ["source_file"]
+
+
+def _topic_value_sql(column: str) -> str:
+    """Text of ``column`` in a message: the first non-null value in sorted spelling order."""
+    spelled = (
+        f"list_filter(list_sort(json_keys(value)), lambda k: "
+        f"replace(lower({strip_sql('k')}), ' ', '_') = '{column}')"
+    )
+    return (
+        f"list_filter(list_transform({spelled}, lambda k: json_extract_string(value, '$.\"' || k || '\"')),"
+        f" lambda x: x IS NOT NULL)[1]"
+    )
+
+
+CONSUME_CLEAN_EXPORT_SQL = f"""
+WITH objects AS ({msg.JSON_OBJECTS_SQL})
+{clean_rows_sql(TOPIC_COLUMNS, _topic_value_sql, "objects")}
+"""
+
+STAGE_COUNTS_SQL = f"""
+WITH objects AS ({msg.JSON_OBJECTS_SQL}),
+names AS (SELECT DISTINCT replace(lower({strip_sql('k')}), ' ', '_') AS c FROM (SELECT unnest(json_keys(value)) AS k FROM objects)),
+cleaned AS ({CONSUME_CLEAN_EXPORT_SQL})
+SELECT 'consumed' AS stage, (SELECT count(*) FROM theft_messages) AS rows, CAST(1 AS INTEGER) AS columns
+UNION ALL SELECT 'raw', (SELECT count(*) FROM objects), CAST((SELECT count(*) FROM names) AS INTEGER)
+UNION ALL SELECT 'cleaned', (SELECT count(*) FROM cleaned), CAST({len(TOPIC_COLUMNS) - 1} AS INTEGER)
+"""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from spokewise import schema
 from spokewise.operators import cleaning
+from spokewise.plans.pipelines import CONSUME_CLEAN_EXPORT_SQL
 from spokewise.sources import messages as msg
 from spokewise.sources.csv_io import csv_sink
 
@@ -248,3 +249,13 @@ def export_clean_table(spark: SparkSession, table: str, uri: str) -> DataFrame:
     rows = read_clean_table(spark, table)
     csv_sink(rows, uri)
     return rows
+
+
+# Final states of the streams stated in DuckDB SQL: they equal the batch clean of the whole topic.
+STREAM_CLEAN_INCIDENTS_SQL = CONSUME_CLEAN_EXPORT_SQL
+
+STREAM_DIVISION_COUNTS_SQL = f"""
+WITH clean AS ({CONSUME_CLEAN_EXPORT_SQL})
+SELECT division, count(*) AS theft_count, count(*) FILTER (WHERE status = 'RECOVERED') AS recovered
+FROM clean WHERE division IS NOT NULL GROUP BY division
+"""

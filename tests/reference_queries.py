@@ -52,6 +52,8 @@ REFERENCE_SQL = {
     "load_analysis_table": pipelines.LOAD_ANALYSIS_TABLE_SQL,
     "reporting_lag_by_division": lag.REPORTING_LAG_BY_DIVISION_SQL,
     "area_thefts": insights.AREA_THEFTS_SQL,
+    "consume_clean_export": pipelines.CONSUME_CLEAN_EXPORT_SQL,
+    "stage_counts": pipelines.STAGE_COUNTS_SQL,
 }
 
 
