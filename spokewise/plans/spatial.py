@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.plans.graph import connected_components
-from spokewise.plans.insights import hotspot_grid
+from spokewise.plans.insights import HOTSPOT_GRID_SQL, hotspot_grid
 from spokewise.schema import RECOVERED
 
 HOT_FACTOR = 5
@@ -87,3 +87,32 @@ def hotspot_clusters_kmeans(t: DataFrame, k: int = 8, seed: int = 7, max_iter: i
     return summary.select(
         F.col("cluster_id").cast("int"), "center_latitude", "center_longitude", "theft_count", "recovered"
     ).orderBy(F.desc("theft_count"), "cluster_id")
+
+
+HOTSPOT_REGIONS_SQL = f"""
+WITH RECURSIVE cells AS ({HOTSPOT_GRID_SQL}),
+hot AS (
+  SELECT cell_y, cell_x, theft_count FROM cells
+  WHERE theft_count * (SELECT count(*) FROM cells) >= {HOT_FACTOR} * (SELECT sum(theft_count) FROM cells)
+),
+links AS (
+  SELECT a.cell_y AS y, a.cell_x AS x, b.cell_y AS ny, b.cell_x AS nx
+  FROM hot a JOIN hot b ON abs(a.cell_y - b.cell_y) <= 1 AND abs(a.cell_x - b.cell_x) <= 1
+),
+reach(y, x, ry, rx) AS (
+  SELECT cell_y, cell_x, cell_y, cell_x FROM hot
+  UNION
+  SELECT r.y, r.x, l.ny, l.nx FROM reach r JOIN links l ON r.ry = l.y AND r.rx = l.x
+),
+labelled AS (
+  SELECT y, x, min({{'y': ry, 'x': rx}}) AS region FROM reach GROUP BY y, x
+),
+regions AS (
+  SELECT l.region, count(*) AS region_cells, sum(h.theft_count) AS region_thefts
+  FROM labelled l JOIN hot h ON h.cell_y = l.y AND h.cell_x = l.x GROUP BY l.region
+)
+SELECT h.cell_y, h.cell_x, h.theft_count, l.region.y AS region_y, l.region.x AS region_x,
+       r.region_cells, CAST(r.region_thefts AS BIGINT) AS region_thefts
+FROM hot h JOIN labelled l ON h.cell_y = l.y AND h.cell_x = l.x JOIN regions r ON r.region = l.region
+ORDER BY h.cell_y, h.cell_x
+"""

@@ -259,3 +259,15 @@ WITH clean AS ({CONSUME_CLEAN_EXPORT_SQL})
 SELECT division, count(*) AS theft_count, count(*) FILTER (WHERE status = 'RECOVERED') AS recovered
 FROM clean WHERE division IS NOT NULL GROUP BY division
 """
+
+STREAM_DEDUP_REPORTS_SQL = f"""
+WITH objects AS ({msg.JSON_OBJECTS_SQL}),
+keyed AS (
+  SELECT msg_offset, value,
+         list_sort(list_transform(json_keys(value),
+                                  lambda k: [k, json_extract_string(value, '$."' || k || '"')])) AS object_key
+  FROM objects
+)
+SELECT min(msg_offset) AS first_offset, arg_min(value, msg_offset) AS value, count(*) AS copies
+FROM keyed GROUP BY object_key
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from spokewise.plans import feeds, insights, jobs, lag, parsing, pipelines, reports, views
+from spokewise.plans import feeds, insights, jobs, lag, parsing, pipelines, reports, spatial, views
 from spokewise.sources import messages
 
 REFERENCE_SQL = {
@@ -54,6 +54,7 @@ REFERENCE_SQL = {
     "area_thefts": insights.AREA_THEFTS_SQL,
     "consume_clean_export": pipelines.CONSUME_CLEAN_EXPORT_SQL,
     "stage_counts": pipelines.STAGE_COUNTS_SQL,
+    "hotspot_regions": spatial.HOTSPOT_REGIONS_SQL,
 }
 
 
