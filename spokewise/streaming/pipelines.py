@@ -151,24 +151,41 @@ def clean_incident_stream(stream: DataFrame, columns: list[str] = STREAM_COLUMNS
     return cleaning.clean_rows(rows).dropDuplicates()
 
 
-def clean_incidents_to_table(stream: DataFrame, checkpoint: str, table: str, quarantine: str) -> DataFrame:
+def clean_incidents_to_table(
+    stream: DataFrame,
+    checkpoint: str,
+    table: str,
+    quarantine: str,
+    replay_window: str | None = None,
+) -> DataFrame:
     """Append cleaned rows, once per distinct row across all runs, and set bad messages aside.
 
     One query reads the topic once: good messages are cleaned, bad ones keep
     their raw fields; de-duplication keys good rows on their cleaned values and
     bad messages on their offset, then each batch is split into the table and
     the quarantine.
+
+    By default de-duplication is exact over the whole history (its state grows
+    with the number of distinct rows). For an endless feed whose replays are
+    known to arrive close together, ``replay_window`` (for example
+    ``"7 days"``) de-duplicates only within that span of arrival time and lets
+    older state expire.
     """
     spark = stream.sparkSession
     decoded = decoded_rows(stream)
-    good = cleaning.clean_rows(decoded.where(F.col("reason").isNull()).select(*STREAM_COLUMNS))
-    clean_cols = good.columns
-    good = good.select(*clean_cols, *[F.lit(None).cast(t).alias(c) for c, t in _BAD_COLUMNS])
+    if replay_window:
+        decoded = decoded.withWatermark("arrival_ts", replay_window)
+    good = cleaning.clean_rows(decoded.where(F.col("reason").isNull()).select(*STREAM_COLUMNS, "arrival_ts"))
+    clean_cols = [c for c in good.columns if c != "arrival_ts"]
+    good = good.select(*clean_cols, *[F.lit(None).cast(t).alias(c) for c, t in _BAD_COLUMNS], "arrival_ts")
     bad = decoded.where(F.col("reason").isNotNull()).select(
         *[F.lit(None).cast(schema.clean_type(c)).alias(c) for c in clean_cols],
         *[F.col(c).alias(f"_bad_{c}") for c, _ in _BAD_SOURCE],
+        "arrival_ts",
     )
-    both = good.unionByName(bad).dropDuplicates()
+    keys = clean_cols + [c for c, _ in _BAD_COLUMNS]
+    both = good.unionByName(bad)
+    both = both.dropDuplicatesWithinWatermark(keys) if replay_window else both.dropDuplicates(keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         is_bad = F.col("_bad_reason").isNotNull()
