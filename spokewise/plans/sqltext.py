@@ -1,7 +1,6 @@
-"""Fragments of DuckDB SQL for the reference queries kept beside each report.
+"""Fragments of DuckDB SQL for the plain-SQL statements kept beside each report.
 
-The reference queries restate each report in plain SQL for an independent
-engine; these fragments spell out the exact rounding the reports use
+The statements restate each report in plain SQL for an independent engine; these fragments spell out the exact rounding the reports use
 (half away from zero, from exact integers) so every statement reads alike.
 """
 

@@ -1,11 +1,11 @@
-"""Pairs of (job, reference SQL) for the reports the SQL can state exactly."""
+"""Jobs whose result plain SQL states exactly, with that SQL."""
 
 from __future__ import annotations
 
 from spokewise.plans import feeds, insights, jobs, lag, parsing, pipelines, reports, spatial, views
 from spokewise.sources import messages
 
-REFERENCE_SQL = {
+SQL_STATEMENTS = {
     "yearly_share": reports.YEARLY_SHARE_SQL,
     "peak_months": reports.PEAK_MONTHS_SQL,
     "weekday_share": reports.WEEKDAY_SHARE_SQL,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spokewise import schema
 from spokewise.functions import coerce, normalize_text, parse_timestamp
 from spokewise.plans import jobs
-from tests import reference_parsing as ref
+from tests import plain_rules as ref
 from tests.conftest import data_root
 
 DATE_CASES = [

@@ -13,7 +13,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
-from tests.reference_queries import REFERENCE_SQL, job
+from tests.sql_statements import SQL_STATEMENTS, job
 
 UNORDERED = {
     "map_points", "hotspot_grid", "decode_theft_messages", "multi_bike_incidents", "parse_report_dates",
@@ -30,7 +30,7 @@ def folder(request):
     return path, duck(path)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(SQL_STATEMENTS))
 def test_matches_sql(spark, folder, name):
     path, con = folder
-    assert_same(job(name)(spark, path), con, REFERENCE_SQL[name], ordered=name not in UNORDERED)
+    assert_same(job(name)(spark, path), con, SQL_STATEMENTS[name], ordered=name not in UNORDERED)
