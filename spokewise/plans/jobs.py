@@ -219,8 +219,8 @@ def normalize_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.text_normalization(reports_raw(spark, data_dir))
 
 
-def _cleaned_reports(spark: SparkSession, data_dir: str) -> pipelines.CleanRun:
-    return pipelines.clean_export(reports_raw(spark, data_dir), scratch_path(spark, "clean-reports"))
+def _cleaned_reports(spark: SparkSession, data_dir: str, profile: bool = True) -> pipelines.CleanRun:
+    return pipelines.clean_export(reports_raw(spark, data_dir), scratch_path(spark, "clean-reports"), profile)
 
 
 def clean_theft_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,12 +238,12 @@ def quarantine_rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def reporting_lag_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lag.reporting_lag_by_division(_cleaned_reports(spark, data_dir).rows)
+    return lag.reporting_lag_by_division(_cleaned_reports(spark, data_dir, profile=False).rows)
 
 
 def load_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "analysis-table")
-    clean = _cleaned_reports(spark, data_dir).rows
+    clean = _cleaned_reports(spark, data_dir, profile=False).rows
     return pipelines.load_analysis_table(
         spark, clean, f"{out}/cleaned_csv", table_name="spokewise_theft_records", table_path=f"{out}/table"
     )
@@ -356,4 +356,4 @@ def make_alias_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_thefts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.area_thefts(_cleaned_reports(spark, data_dir).rows)
+    return insights.area_thefts(_cleaned_reports(spark, data_dir, profile=False).rows)

@@ -29,7 +29,7 @@ class CleanRun:
     """Cleaned rows and the side outputs reported with them."""
 
     rows: DataFrame
-    null_profile: DataFrame
+    null_profile: DataFrame | None = None
     stages: DataFrame | None = None
     quarantined: DataFrame | None = None
 
@@ -38,12 +38,14 @@ def _log_table(title: str, df: DataFrame) -> None:
     log.info("%s: %s", title, [tuple(r) for r in df.collect()])
 
 
-def clean_export(raw: DataFrame, out_dir: str) -> CleanRun:
-    """Clean a raw export, store the rows and report missing values per column."""
+def clean_export(raw: DataFrame, out_dir: str, profile: bool = True) -> CleanRun:
+    """Clean a raw export, store the rows and (by default) report missing values per column."""
     rows = write_side_table(cleaning.clean_incidents(raw), f"{out_dir}/cleaned")
-    profile = write_side_table(quality.null_profile(rows), f"{out_dir}/null_profile")
-    _log_table("missing values after cleaning", profile)
-    return CleanRun(rows=rows, null_profile=profile)
+    if not profile:
+        return CleanRun(rows=rows)
+    nulls = write_side_table(quality.null_profile(rows), f"{out_dir}/null_profile")
+    _log_table("missing values after cleaning", nulls)
+    return CleanRun(rows=rows, null_profile=nulls)
 
 
 def stage_shapes(messages_df: DataFrame, objects: DataFrame, columns: list[str], cleaned: DataFrame) -> DataFrame:
