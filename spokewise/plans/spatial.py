@@ -24,9 +24,8 @@ def hot_cells(t: DataFrame, factor: int = HOT_FACTOR) -> DataFrame:
     totals are scalar subqueries over the (partially aggregated) cell counts.
     """
     cells = hotspot_grid(t).select("cell_y", "cell_x", "theft_count")
-    totals = cells.agg(F.sum("theft_count").alias("rows"), F.count(F.lit(1)).alias("cells"))
-    rows, n_cells = totals.select("rows").scalar(), totals.select("cells").scalar()
-    return cells.where(F.col("theft_count") * n_cells >= F.lit(factor) * rows)
+    totals = cells.agg(F.struct(F.sum("theft_count").alias("rows"), F.count(F.lit(1)).alias("cells"))).scalar()
+    return cells.where(F.col("theft_count") * totals["cells"] >= F.lit(factor) * totals["rows"])
 
 
 def hotspot_regions(t: DataFrame, factor: int = HOT_FACTOR) -> DataFrame:
