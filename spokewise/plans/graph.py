@@ -1,11 +1,15 @@
 """Connected components of a graph held as DataFrames, by minimum-label propagation.
 
-Each vertex starts with its own label; every round, each vertex takes the
-smallest label among itself and its neighbours (a join on the edge list and a
-min aggregate), until no label changes. The number of rounds is the largest
-component's diameter. Labels are checkpointed to the shared checkpoint folder
-every round, so the lineage (and a recomputation after a lost executor) stays
-one round long.
+Each vertex starts with its own id as label. Every round, each vertex takes
+the smallest label among itself and its neighbours (a join on the edge list
+and a min aggregate), then jumps to its new label's own label (pointer
+jumping), until no label changes. Labels only ever fall and always name a
+vertex of the same component, so the fixed point labels each component with
+its smallest id; jumping makes label distances shrink geometrically, so the
+number of rounds grows with the logarithm of a component's diameter rather
+than with the diameter. Labels are checkpointed to the shared checkpoint
+folder every round, so the lineage (and a recomputation after a lost
+executor) stays one round long.
 """
 
 from __future__ import annotations
@@ -29,11 +33,18 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             F.col("src").alias("id"), F.col("component").alias("offer")
         )
         best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "id", "left").select(
-            "id", F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("_changed"),
+        stepped = labels.join(best, "id", "left").select(
+            "id",
+            F.least("component", F.coalesce("offer", "component")).alias("component"),
+            F.col("component").alias("_before"),
         )
-        updated = updated.checkpoint()
+        parents = stepped.select(F.col("id").alias("component"), F.col("component").alias("_parent"))
+        jumped = stepped.join(parents, "component", "left").select(
+            "id",
+            F.least("component", F.coalesce("_parent", "component")).alias("component"),
+            (F.least("component", F.coalesce("_parent", "component")) < F.col("_before")).alias("_changed"),
+        )
+        updated = jumped.checkpoint()
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -156,3 +156,21 @@ def test_alias_groups(spark):
         for b in got:
             if len(keys[a]) >= 5 and len(keys[b]) >= 5 and edit_distance(keys[a], keys[b]) <= 1:
                 assert got[a] == got[b], (a, b)
+
+
+def test_connected_components_rounds_grow_slowly(spark, monkeypatch):
+    calls = {"n": 0}
+    real = graph.F.least
+
+    def counting_least(*cols):
+        calls["n"] += 1
+        return real(*cols)
+
+    monkeypatch.setattr(graph.F, "least", counting_least)
+    n = 256
+    vertices = spark.createDataFrame([(i,) for i in range(n)], "id long")
+    edges = spark.createDataFrame([(i, i + 1) for i in range(n - 1)], "src long, dst long")
+    got = {r.id: r.component for r in graph.connected_components(vertices, edges).collect()}
+    assert set(got.values()) == {0}
+    rounds = calls["n"] // 3
+    assert rounds <= 20, rounds
