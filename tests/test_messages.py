@@ -19,6 +19,9 @@ VALUES = [
     (8, '[{"_id": "7"}]'),
     (9, "42"),
     (10, '{"a": {"b": [1, 2]}, "n": 1.5, "t": true}'),
+    (11, '{"_id": "8"} trailing'),
+    (12, '[1, 2] x'),
+    (13, ' \n{"_id": "9"}\t'),
 ]
 
 
@@ -31,7 +34,7 @@ def frame(spark):
 def test_quarantine_reasons(spark):
     got = {r.msg_offset: r.reason for r in msg.quarantine(frame(spark)).collect()}
     assert got == {3: "not_json", 4: "not_json", 5: "not_json", 6: "not_json", 7: "not_object", 8: "not_object",
-                   9: "not_object"}
+                   9: "not_object", 11: "not_json", 12: "not_json"}
 
 
 def test_decode_pairs(spark):
@@ -40,12 +43,12 @@ def test_decode_pairs(spark):
     assert pairs[(1, "bike_make")] is None
     assert pairs[(2, "_id")] == "4"  # a key named twice: the last wins
     assert pairs[(10, "a")] == '{"b":[1,2]}' and pairs[(10, "n")] == "1.5" and pairs[(10, "t")] == "true"
-    assert {o for o, _ in pairs} == {0, 1, 2, 10}
+    assert {o for o, _ in pairs} == {0, 1, 2, 10, 13}
 
 
 def test_key_profile_and_raw_rows(spark):
     prof = {r.raw_key: (r.column_name, r.messages) for r in msg.key_profile(frame(spark)).collect()}
-    assert prof["Occ Date"] == ("occ_date", 1) and prof["OCC_DATE"] == ("occ_date", 1) and prof["_id"] == ("_id", 3)
+    assert prof["Occ Date"] == ("occ_date", 1) and prof["OCC_DATE"] == ("occ_date", 1) and prof["_id"] == ("_id", 4)
     raw = msg.messages_to_raw(frame(spark).where("msg_offset < 3"))
     assert raw.columns == ["_id", "occ_date", "bike_make", "source_file"]
     rows = sorted(tuple(r) for r in raw.collect())
