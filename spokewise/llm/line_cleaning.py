@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.operators.evaluation import evaluate_once
+
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_KEPT_PERCENT = 50
@@ -27,12 +29,14 @@ WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 NOT_SYMBOLS = r"[^#*$%&|<>]+"
 #: A sentence end, perhaps closed by quotes or brackets.
 SENTENCE_END = r"[.!?:;…。！？؟।][\"'”’»)\]]*(?:\s|$)"
-NAVIGATION = r"(?:\S+\s+[|»›•·>]+\s+){3}"
+NAVIGATION = r"(?:[|»›•·>]+\s+\S+\s+){2}[|»›•·>]"
+#: Notices are short lines; longer ones are prose that may well speak of cookies.
+LONGEST_NOTICE = 300
 BOILERPLATE = (
     r"(?i)\b(?:cookies?|javascript|privacy policy|terms of (?:use|service)|all rights reserved|log ?in|sign (?:in|up)|subscribe|"
     r"click here|read more|share (?:this|on)|back to top|skip to content|lorem ipsum)\b"
 )
-NOISE = r"(?:\S*[!?#$%&*]{2,}\S*\s+){5}"
+NOISE = r"(?:[!?#$%&*]{2,}[^!?#$%&*]{1,40}){4}[!?#$%&*]{2}"
 
 
 def words_of(text: Column) -> Column:
@@ -49,17 +53,28 @@ def _window_hashes(words: Column) -> Column:
 
 
 def _words_covered(windows: Column) -> Column:
-    """How many words lie in windows that occur more than once."""
-    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    """How many words lie in windows that occur more than once.
+
+    Half of each hash and the window's position are packed into one number:
+    sorting numbers is fast and brings equal windows together. The few that have
+    a like neighbour are then compared by their whole hashes.
+    """
+    low = F.lit((1 << 32) - 1)
+    packed = F.sort_array(F.transform(windows, lambda h, i: h.bitwiseAND(F.lit(-1 << 32)).bitwiseOR(i.cast("long"))))
 
-    def repeated(sorted_windows: Column) -> Column:
-        def same(at: Column, window: Column) -> Column:
-            return F.get(sorted_windows, at)["h"].eqNullSafe(window["h"])
+    def with_like_neighbour(rows: Column, key) -> Column:
+        return F.filter(rows, lambda r, k: key(F.get(rows, k - 1)).eqNullSafe(key(r)) | key(F.get(rows, k + 1)).eqNullSafe(key(r)))
 
-        return F.filter(sorted_windows, lambda w, k: same(k - 1, w) | same(k + 1, w))
+    def bound(value: Column, use) -> Column:
+        """``use`` of a value that is computed once: it is bound to a lambda variable."""
+        return F.transform(F.array(value), use)[0]
 
-    # Going through a one-element array binds the sorted windows to a variable, so they are sorted once.
-    starts = F.sort_array(F.transform(F.transform(F.array(placed), repeated)[0], lambda w: w["i"]))
+    likely = bound(packed, lambda rows: with_like_neighbour(rows, lambda r: F.shiftright(r, 32)))
+    whole = F.sort_array(
+        F.transform(likely, lambda r: F.struct(F.get(windows, r.bitwiseAND(low).cast("int")).alias("h"), r.bitwiseAND(low).cast("int").alias("i")))
+    )
+    repeated = bound(whole, lambda rows: with_like_neighbour(rows, lambda r: r["h"]))
+    starts = F.sort_array(F.transform(repeated, lambda w: w["i"]))
     first = F.struct(F.lit(0).alias("words"), F.lit(-3).alias("last"))
     return F.aggregate(
         starts, first, lambda a, s: F.struct((a["words"] + F.least(F.lit(3), s - a["last"])).alias("words"), s.alias("last")),
@@ -69,7 +84,8 @@ def _words_covered(windows: Column) -> Column:
 
 def _stays(line: Column) -> Column:
     """Whether a line passes every rule; lines without words pass."""
-    bad = ~line.rlike(SENTENCE_END) | line.rlike(NAVIGATION) | line.rlike(NOISE) | line.rlike(BOILERPLATE)
+    bad = ~line.rlike(SENTENCE_END) | line.rlike(NAVIGATION) | line.rlike(NOISE)
+    bad = bad | ((F.length(line) <= LONGEST_NOTICE) & line.rlike(BOILERPLATE))
     return ~line.rlike(WORD_CHARACTER) | ~bad
 
 
@@ -121,5 +137,6 @@ def cleaned_documents(docs: DataFrame, text_col: str = "text", length_col: str =
     """The documents that pass, with their cleaned text and its length; same columns as ``docs``."""
     packed = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
     changed = {text_col: F.col("clean_text"), length_col: F.length("clean_text").cast("long")}
-    passed = clean_lines(packed).where("kept")
+    # Without this, the filter on the verdict would be moved below the arrays that it is made of and compute them again per element.
+    passed = evaluate_once(clean_lines(packed).select("row", "clean_text", "kept")).where("kept")
     return passed.select(*(changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns))

@@ -35,6 +35,26 @@ def _byte_symbols() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
+SLOT_BITS = 18
+
+
+def _slots(keys: np.ndarray, factor: int) -> np.ndarray:
+    return ((keys.view(np.uint64) * np.uint64(factor)) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
+def _hash_tables(keys: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """Hash tables from distinct keys to their positions; keys whose slot is taken go to the next table."""
+    tables, left, factor = [], np.arange(len(keys)), 0x9E3779B97F4A7C15
+    while len(left):
+        slots, first = np.unique(_slots(keys[left], factor), return_index=True)
+        held, positions = np.full(1 << SLOT_BITS, -1, dtype=np.int64), np.zeros(1 << SLOT_BITS, dtype=np.int64)
+        held[slots], positions[slots] = keys[left[first]], left[first]
+        tables.append((factor, held, positions))
+        left = np.delete(left, first)
+        factor = factor * 0xD1342543DE82EF95 % (1 << 64)
+    return tables
+
+
 class MergeTable:
     """A word-level byte-pair vocabulary with end-of-word symbols, as arrays."""
 
@@ -54,8 +74,7 @@ class MergeTable:
         self.size = len(vocab)
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         keys = np.array([vocab[a] * self.size + vocab[b] for a, b in pairs], dtype=np.int64)
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.ranks = keys[order], order
+        self.tables = _hash_tables(keys)
         self.merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
 
     def count_pieces(self, pieces: list[bytes]) -> np.ndarray:
@@ -70,9 +89,12 @@ class MergeTable:
         none = len(self.merged)
         while len(symbols):
             pair = symbols[:-1] * self.size + symbols[1:]
-            place = np.minimum(np.searchsorted(self.keys, pair), none - 1)
-            rank = np.where((self.keys[place] == pair) & (owner[:-1] == owner[1:]), self.ranks[place], none)
-            rank = np.append(rank, none)
+            rank = np.full(len(symbols), none, dtype=np.int64)
+            for factor, keys, ranks in self.tables:
+                slot = _slots(pair, factor)
+                found = np.flatnonzero(keys[slot] == pair)
+                rank[found] = ranks[slot[found]]
+            rank[:-1][owner[:-1] != owner[1:]] = none
             starts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
             sizes = np.diff(np.append(starts, len(owner)))
             lowest = np.minimum.reduceat(rank, starts)
