@@ -44,7 +44,7 @@ def _deletions(key: str = "key"):
     """The key itself and every string obtained by deleting one character."""
     k = F.col(key)
     idx = F.sequence(F.lit(1), F.length(k))
-    dropped = F.transform(idx, lambda i: F.concat(F.substring(k, 1, i - 1), F.substring(k, i + 1, 1 << 20)))
+    dropped = F.transform(idx, lambda i: F.concat(F.substring(k, 1, i - 1), F.substring(k, i + 1, F.length(k))))
     return F.array_union(F.array(k), dropped)
 
 
@@ -55,7 +55,7 @@ def _swapped(a: str, b: str):
     swap = F.exists(
         positions,
         lambda i: F.concat(F.substring(x, 1, i - 1), F.substring(x, i + 1, 1), F.substring(x, i, 1),
-                           F.substring(x, i + 2, 1 << 20)) == y,
+                           F.substring(x, i + 2, F.length(x))) == y,
     )
     return (F.length(x) == F.length(y)) & (F.length(x) >= 2) & swap
 
@@ -94,15 +94,18 @@ def make_alias_discovery(t: DataFrame) -> DataFrame:
         .select(F.col("ka").alias("src"), F.col("kb").alias("dst"))
     )
 
-    # Evidence 3: two-letter codes to the most frequent longer key with that prefix.
-    codes = keys.where(F.length("key") == 2).select(F.col("key").alias("code"))
+    # Evidence 3: two-letter codes. A code that the fixed list explains belongs to its own brand and no other;
+    # any other code goes to the most frequent longer key that starts with it. A code has one edge, so it joins no two names.
+    codes = keys.where(F.length("key") == 2).select(F.col("key").alias("code"), make_clean(F.col("key")).alias("make"))
+    listed = codes.where("make != code").select(F.col("code").alias("src"), make_key("make").alias("dst"))
     longer = keys.where(F.length("key") >= 3).select("key", "thefts", F.substring("key", 1, 2).alias("code"))
-    code_edges = (
-        longer.join(codes, "code")
+    guessed = (
+        longer.join(codes.where("make = code"), "code")
         .groupBy("code")
         .agg(F.max_by("key", F.struct("thefts", F.col("key"))).alias("dst"))
         .select(F.col("code").alias("src"), "dst")
     )
+    code_edges = listed.join(keys.select(F.col("key").alias("dst")), "dst", "left_semi").select("src", "dst").unionByName(guessed)
 
     groups = connected_components(vertices, typo.unionByName(code_edges)).withColumnRenamed("id", "key")
     members = spellings.join(groups, "key").withColumn(

@@ -35,6 +35,14 @@ def total_over_groups(count_col: str) -> Column:
     return F.sum(count_col).over(Window.partitionBy())
 
 
+def with_total(groups: DataFrame, count_col: str = "theft_count") -> DataFrame:
+    """Add ``_all``, the sum of a count column over all groups, for groups of an open vocabulary.
+
+    The sum is a scalar subquery, a distributed aggregate; no task sees all groups.
+    """
+    return groups.withColumn("_all", groups.agg(F.sum(count_col)).scalar())
+
+
 def with_cost_mean(aggs: list[Column]) -> list[Column]:
     return aggs + cost_sum_and_count()
 
@@ -47,6 +55,7 @@ __all__ = [
     "recovered",
     "top_k_per_group",
     "total_over_groups",
+    "with_total",
     "with_cost_mean",
 ]
 

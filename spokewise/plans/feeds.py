@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.labels import month_number
 from spokewise.plans.common import n
-from spokewise.plans.views import MAKE_CLEAN_SQL, SEASON_SQL, TIME_OF_DAY_SQL
 
 FILTER_COLUMNS = ("occ_year", "division", "bike_type", "status", "season", "time_of_day")
 
@@ -31,26 +30,11 @@ def dashboard_filter(master: DataFrame, **allowed: Iterable | None) -> DataFrame
     return out
 
 
-DASHBOARD_FILTER_SQL = f"""
-SELECT * FROM (
-  SELECT *, {MAKE_CLEAN_SQL} AS bike_make_clean, {SEASON_SQL} AS season, {TIME_OF_DAY_SQL} AS time_of_day
-  FROM theft_records
-) AS m
-WHERE occ_year IN (2019, 2020, 2021) AND status IN ('RECOVERED', 'STOLEN')
-  AND season IN ('Summer', 'Fall') AND time_of_day IN ('Evening', 'Night')
-"""
-
-
 def map_points(t: DataFrame) -> DataFrame:
     """One point per distinct exact coordinate pair, with its number of thefts."""
     return t.groupBy("latitude", "longitude").agg(n().alias("theft_count"))
 
 
-MAP_POINTS_SQL = """
-SELECT latitude, longitude, count(*) AS theft_count FROM theft_records GROUP BY latitude, longitude
-"""
-
-
 def time_series(t: DataFrame) -> DataFrame:
     """Thefts per year and month with the month's calendar number, in calendar order."""
     return (
@@ -62,18 +46,6 @@ def time_series(t: DataFrame) -> DataFrame:
     )
 
 
-TIME_SERIES_SQL = """
-SELECT occ_year, occ_month,
-       CAST(list_position(['JANUARY', 'FEBRUARY', 'MARCH', 'APRIL', 'MAY', 'JUNE', 'JULY', 'AUGUST',
-                           'SEPTEMBER', 'OCTOBER', 'NOVEMBER', 'DECEMBER'], upper(occ_month)) AS INTEGER)
-         AS month_number,
-       count(*) AS theft_count
-FROM theft_records
-WHERE occ_year IS NOT NULL AND occ_month IS NOT NULL
-GROUP BY occ_year, occ_month
-ORDER BY occ_year, month_number NULLS LAST, occ_month
-"""
-
 BREAKDOWN_DIMENSIONS = ("division", "premises", "bike_type")
 
 
@@ -106,13 +78,3 @@ def theft_breakdown(t: DataFrame, dims: Iterable[str] = BREAKDOWN_DIMENSIONS) ->
     return grouped.select(dimension.alias("dimension"), value.alias("value"), "theft_count").orderBy(
         "dimension", F.desc("theft_count"), F.asc_nulls_first("value")
     )
-
-
-THEFT_BREAKDOWN_SQL = """
-SELECT 'division' AS dimension, division AS value, count(*) AS theft_count FROM theft_records GROUP BY division
-UNION ALL
-SELECT 'premises', premises, count(*) FROM theft_records GROUP BY premises
-UNION ALL
-SELECT 'bike_type', bike_type, count(*) FROM theft_records GROUP BY bike_type
-ORDER BY dimension, theft_count DESC, value NULLS FIRST
-"""

@@ -23,8 +23,7 @@ from spokewise.plans.common import (
 )
 from spokewise.plans.parsing import CLEAN_THEFT_REPORTS_SQL
 from spokewise.plans.reports import FIRST_YEAR, LAST_YEAR
-from spokewise.plans.sqltext import REC, avg_money, pct
-from spokewise.plans.views import MAKE_CLEAN_SQL, SEASON_SQL, TIME_OF_DAY_SQL
+from spokewise.plans.sqltext import REC, pct
 
 
 def brand_recovery(t: DataFrame) -> DataFrame:
@@ -43,13 +42,6 @@ def brand_recovery(t: DataFrame) -> DataFrame:
     )
 
 
-BRAND_RECOVERY_SQL = f"""
-SELECT {MAKE_CLEAN_SQL} AS bike_make_clean, count(*) AS times_stolen, {avg_money("bike_cost")} AS avg_value,
-       {REC} AS recovered, {pct(REC, "count(*)")} AS recovery_rate
-FROM theft_records GROUP BY 1 ORDER BY times_stolen DESC, bike_make_clean
-"""
-
-
 def price_band_summary(t: DataFrame) -> DataFrame:
     """Thefts, share, recoveries and recovery rate per declared-value band."""
     return (
@@ -120,14 +112,6 @@ def season_summary(t: DataFrame) -> DataFrame:
     )
 
 
-SEASON_SUMMARY_SQL = f"""
-SELECT {SEASON_SQL} AS season, count(*) AS theft_count,
-       {pct("count(*)", "(SELECT count(*) FROM theft_records)")} AS percentage,
-       {avg_money("bike_cost")} AS avg_bike_value
-FROM theft_records GROUP BY 1 ORDER BY theft_count DESC, season
-"""
-
-
 def season_time_of_day_matrix(t: DataFrame) -> DataFrame:
     """Thefts and recoveries per (season, time of day) cell of the master labels."""
     return (
@@ -137,12 +121,6 @@ def season_time_of_day_matrix(t: DataFrame) -> DataFrame:
     )
 
 
-SEASON_TIME_OF_DAY_MATRIX_SQL = f"""
-SELECT {SEASON_SQL} AS season, {TIME_OF_DAY_SQL} AS time_of_day, count(*) AS theft_count, {REC} AS recovered
-FROM theft_records GROUP BY 1, 2 ORDER BY season, time_of_day
-"""
-
-
 def division_yearly_trend(t: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """Per division, thefts per year in range and the change from its previous year present."""
     prev = F.lag("thefts").over(Window.partitionBy("division").orderBy("occ_year"))

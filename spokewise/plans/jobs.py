@@ -14,7 +14,7 @@ from spokewise.operators import quality
 from spokewise.plans import aliases, feeds, insights, lag, models, parsing, pipelines, reports, spatial, views
 from spokewise.session import checkpoint_root, scratch_path
 from spokewise.sources import messages as msg
-from spokewise.sources.tables import read_table, read_table_with_row_ids, spread, write_side_table
+from spokewise.sources.tables import read_table, read_table_with_row_ids, write_side_table
 from spokewise.streaming import pipelines as streams
 from spokewise.streaming import sources as stream_sources
 
@@ -243,8 +243,8 @@ def approx_cost_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def reports_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw export of the data folder, spread over the session's cores."""
-    return spread(read_table(spark, data_dir, REPORTS))
+    """The raw export of the data folder."""
+    return read_table(spark, data_dir, REPORTS)
 
 
 def parse_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +278,7 @@ def report_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row the cleaner drops, with the reason, written to a side table."""
-    raw = spread(read_table_with_row_ids(spark, data_dir, REPORTS, "_row"))
+    raw = read_table_with_row_ids(spark, data_dir, REPORTS, "_row")
     rejected = quality.rejected_rows(raw, row_id="_row")
     return write_side_table(rejected, scratch_path(spark, "rejected-reports"))
 
@@ -301,8 +301,8 @@ def load_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message table of the data folder, spread over the session's cores."""
-    return spread(read_table(spark, data_dir, MESSAGES))
+    """The message table of the data folder."""
+    return read_table(spark, data_dir, MESSAGES)
 
 
 def decode_theft_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,13 +343,15 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # the topic and stops.
 
 
-def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data folder's message table as a stream, spread over the session's cores.
+#: Bounds a micro-batch, and with it the state updates and rows of one key that meet in a task.
+FILES_PER_BATCH = 1000
+
 
-    The table is a single file, which the file source would read in one task.
-    """
-    stream = stream_sources.message_stream(spark, data_dir, file_glob=f"{MESSAGES}.parquet")
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's message table as a stream, at most ``FILES_PER_BATCH`` files at a time."""
+    return stream_sources.message_stream(
+        spark, data_dir, file_glob=f"{MESSAGES}.parquet", max_files_per_trigger=FILES_PER_BATCH
+    )
 
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:

@@ -23,6 +23,9 @@ from spokewise.sources.tables import write_side_table
 
 log = logging.getLogger(__name__)
 
+# Columns the topic's objects carry, by normalised name (the export's plus the producer's file name).
+TOPIC_COLUMNS = schema.EXPORT_COLUMNS + ["source_file"]
+
 
 @dataclass
 class CleanRun:
@@ -65,8 +68,10 @@ def consume_and_export(
 ) -> CleanRun:
     """Drain messages, set bad ones aside, clean the rest and overwrite CSV exports.
 
-    With no messages at all the destinations are left untouched. Every write
-    raises on failure (nothing is only printed).
+    The result always has the export's columns and the producer's file name,
+    and any further column that a message brings. With no usable message the
+    destinations are left untouched. Every write raises on failure (nothing is
+    only printed).
     """
     classified = msg.classify(messages_df).persist()
     quarantined = write_side_table(
@@ -74,19 +79,19 @@ def consume_and_export(
     )
     objects = classified.where(F.col("reason").isNull())
     spellings = msg.discover_spellings(objects)
-    columns = list(spellings)
+    columns = msg.order_columns({*TOPIC_COLUMNS, *spellings})
     raw = msg.to_raw_rows(objects, columns, spellings)
     rows = write_side_table(cleaning.clean_incidents(raw), f"{out_dir}/cleaned")
-    stages = write_side_table(stage_shapes(classified, objects, columns, rows), f"{out_dir}/stages")
+    stages = write_side_table(stage_shapes(classified, objects, list(spellings), rows), f"{out_dir}/stages")
     _log_table("stage shapes", stages)
     profile = write_side_table(quality.null_profile(rows), f"{out_dir}/null_profile")
     _log_table("missing values after cleaning", profile)
-    consumed = stages.where(F.col("stage") == "consumed").first()
+    consumed = stages.where(F.col("stage") == "raw").first()
     if consumed is not None and consumed["rows"] > 0:
         for uri in destinations:
             csv_io.csv_sink(rows, uri)
     else:
-        log.info("no messages consumed; exports left untouched")
+        log.info("no usable messages; exports left untouched")
     classified.unpersist()
     return CleanRun(rows=rows, null_profile=profile, stages=stages, quarantined=quarantined)
 
@@ -162,10 +167,6 @@ SELECT {", ".join(_loaded_column_sql(f) for f in schema.ANALYSIS_SCHEMA.fields)}
 
 # -- the topic clean stated in DuckDB SQL (table ``theft_messages``) ----------------------
 
-# Columns the topic's objects carry, by normalised name (the export's plus the producer's file name).
-TOPIC_COLUMNS = schema.EXPORT_COLUMNS + ["source_file"]
-
-
 def _topic_value_sql(column: str) -> str:
     """Text of ``column`` in a message: the first non-null value in sorted spelling order."""
     spelled = (

@@ -4,8 +4,8 @@ An exact median needs the value of one rank of each group. Sorting every
 group in a window would send a group holding a third of all rows to a single
 task. Instead a mergeable quantile sketch (``percentile_approx``, rank error at
 most ``n / accuracy``) brackets the wanted rank; rows below the bracket are only
-counted (a partial aggregate), and only the few rows inside the bracket are
-ranked exactly.
+counted (a partial aggregate), and only the few distinct values inside the
+bracket are ranked.
 """
 
 from __future__ import annotations
@@ -40,10 +40,13 @@ def lower_quantile(
     tagged = vals.join(stats, on=group)
     below = tagged.where(F.col(value) < F.col("_lo")).groupBy(group).agg(F.count(F.lit(1)).alias("_below"))
     inside = tagged.where(F.col(value).between(F.col("_lo"), F.col("_hi")))
-    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(value)))
+    # Equal values are counted first, so ties at the median are one row however many there are.
+    counted = inside.groupBy(group, value, "_rank").agg(F.count(F.lit(1)).alias("_rows"))
+    upto = F.sum("_rows").over(Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    wanted = F.col("_rank") - F.coalesce(F.col("_below"), F.lit(0))
     picked = (
-        ranked.join(below, on=group, how="left")
-        .where(F.col("_r") == F.col("_rank") - F.coalesce(F.col("_below"), F.lit(0)))
+        counted.withColumn("_upto", upto).join(below, on=group, how="left")
+        .where((F.col("_upto") >= wanted) & (F.col("_upto") - F.col("_rows") < wanted))
         .select(group, F.col(value).alias(alias))
     )
     return picked

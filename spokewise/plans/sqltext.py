@@ -12,12 +12,4 @@ def pct(num: str, den: str) -> str:
     return f"CAST((({num}) * 20000 + ({den})) // (2 * ({den})) AS DOUBLE) / 100"
 
 
-def avg_money(col: str) -> str:
-    """Exact mean of a decimal(.,2) column rounded half away from zero to cents."""
-    return (
-        f"CAST(sign(sum({col})) * ((CAST(abs(sum({col})) * 200 AS HUGEINT) + count({col}))"
-        f" // (2 * count({col}))) AS DOUBLE) / 100"
-    )
-
-
 REC = "count(*) FILTER (WHERE status = 'RECOVERED')"

@@ -26,17 +26,6 @@ def read_table_with_row_ids(spark: SparkSession, data_dir: str, name: str, id_co
     ).drop("_file", "_pos")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the session's cores).
-
-    CPU-heavy parsing of a table stored as a few large files would otherwise
-    run in a few tasks. A scan that already has enough partitions (any large
-    table) is returned unchanged, so this adds no shuffle at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def write_side_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a Parquet side table at ``path`` (replacing it) and read it back."""
     df.write.mode("overwrite").parquet(path)

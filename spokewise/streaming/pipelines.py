@@ -137,9 +137,8 @@ def dedup_reports(stream: DataFrame, checkpoint: str, output: str) -> DataFrame:
 
 def decoded_rows(stream: DataFrame, columns: list[str] = STREAM_COLUMNS) -> DataFrame:
     """Decode a message stream to raw text rows (fixed columns) plus bad-message fields."""
-    classified = msg.classify(stream)
-    values = msg.column_values(F.col("_fields"), columns)
-    return classified.select(
+    settled, values = msg.with_column_values(msg.classify(stream), columns)
+    return settled.select(
         "msg_offset", "topic_partition", "arrival_ts", "value", "reason",
         *[values[c].alias(c) for c in columns],
     )

@@ -2,42 +2,12 @@
 
 from __future__ import annotations
 
-from spokewise.plans import feeds, insights, jobs, lag, parsing, pipelines, reports, spatial, views
+from spokewise.plans import insights, jobs, lag, parsing, pipelines, spatial
 from spokewise.sources import messages
 
 SQL_STATEMENTS = {
-    "yearly_share": reports.YEARLY_SHARE_SQL,
-    "peak_months": reports.PEAK_MONTHS_SQL,
-    "weekday_share": reports.WEEKDAY_SHARE_SQL,
-    "peak_hours": reports.PEAK_HOURS_SQL,
-    "premises_hotspots": reports.PREMISES_HOTSPOTS_SQL,
-    "location_risk": reports.LOCATION_RISK_SQL,
-    "division_recovery": reports.DIVISION_RECOVERY_SQL,
-    "top_makes": reports.TOP_MAKES_SQL,
-    "top_colours": reports.TOP_COLOURS_SQL,
-    "type_value_stats": reports.TYPE_VALUE_STATS_SQL,
-    "high_value_thefts": reports.HIGH_VALUE_THEFTS_SQL,
-    "risk_matrix": reports.RISK_MATRIX_SQL,
-    "seasonal_premises": reports.SEASONAL_PREMISES_SQL,
-    "year_over_year": reports.YEAR_OVER_YEAR_SQL,
-    "recovery_factors": reports.RECOVERY_FACTORS_SQL,
-    "vw_hourly_thefts": views.VW_HOURLY_THEFTS_SQL,
-    "vw_top_locations": views.VW_TOP_LOCATIONS_SQL,
-    "vw_yearly_trends": views.VW_YEARLY_TRENDS_SQL,
-    "vw_monthly_patterns": views.VW_MONTHLY_PATTERNS_SQL,
-    "vw_bike_brands": views.VW_BIKE_BRANDS_SQL,
-    "vw_division_performance": views.VW_DIVISION_PERFORMANCE_SQL,
-    "vw_master_table": views.VW_MASTER_TABLE_SQL,
-    "register_views": views.REGISTER_VIEWS_SQL,
-    "dashboard_filter": feeds.DASHBOARD_FILTER_SQL,
-    "map_points": feeds.MAP_POINTS_SQL,
-    "time_series": feeds.TIME_SERIES_SQL,
-    "theft_breakdown": feeds.THEFT_BREAKDOWN_SQL,
-    "brand_recovery": insights.BRAND_RECOVERY_SQL,
     "price_band_summary": insights.PRICE_BAND_SUMMARY_SQL,
     "top_models_per_make": insights.TOP_MODELS_PER_MAKE_SQL,
-    "season_summary": insights.SEASON_SUMMARY_SQL,
-    "season_time_of_day_matrix": insights.SEASON_TIME_OF_DAY_MATRIX_SQL,
     "division_yearly_trend": insights.DIVISION_YEARLY_TREND_SQL,
     "multi_bike_incidents": insights.MULTI_BIKE_INCIDENTS_SQL,
     "division_hour_heatmap": insights.DIVISION_HOUR_HEATMAP_SQL,

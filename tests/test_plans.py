@@ -30,13 +30,3 @@ def test_cleaner_has_one_shuffle(spark, sf001):
     text = plan(cleaning.clean_incidents(read_table(spark, sf001, "theft_reports")))
     assert text.count("Exchange hashpartitioning") == 1
     assert "PythonUDF" not in text
-
-
-def test_spread_only_adds_tasks_to_narrow_scans(spark):
-    from spokewise.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100, numPartitions=1)
-    wide = spark.range(100, numPartitions=cores)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    assert "Exchange" not in plan(spread(wide)) and spread(wide).rdd.getNumPartitions() == cores
