@@ -94,7 +94,4 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of the documents labelled as good, with its language's threshold."""
-    docs = read_table(spark, data_dir, "documents")
-    # Labels grow with the documents, so they are joined by sorting at every size and never sent whole to each task.
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").hint("merge")
-    return score_perplexity(docs, docs.select("doc_id", "text").join(good, "doc_id", "left_semi"))
+    return score_perplexity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where("quality = 1"))
