@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.text import normalize_name
 from spokewise.operators import cleaning
-from spokewise.operators.evaluation import evaluate_once
+from spokewise.operators.evaluation import evaluate_once, row_digest
+from spokewise.session import scratch_path
+from spokewise.sources.tables import write_side_table
 
 
 def _q(name: str):
@@ -44,56 +46,49 @@ REJECT_FIELDS = {
 }
 
 
-def rejected_rows(raw: DataFrame, row_id: str | None = None) -> DataFrame:
+def rejected_rows(raw: DataFrame) -> DataFrame:
     """Raw rows the cleaner drops, with ``reason``.
 
     ``bad_occ_date`` when the occurrence date does not parse, else
     ``missing_coordinate`` when a coordinate is not a number, else ``duplicate``
     when an identical cleaned row is kept from another raw row. Exactly one raw
-    row of each set of identical cleaned rows is kept (the one with the
-    smallest ``row_id``), so ``raw rows = cleaned rows + rejected rows``.
-
-    ``row_id`` names a unique, deterministic row identity column of ``raw``
-    (for example file and position); without one a generated id is used.
-    Duplicates are found without ranking inside a group: the kept row of each
-    cleaned-row group is a ``min`` aggregate (map-side partial, so a group
-    holding a large share of all rows costs nothing extra), and the other rows
-    are found by an anti-join on the unique row id. The parsed rows feed three
-    branches, so they are persisted (recomputed from the scan if an executor
-    holding them is lost); the caller writes the result and may unpersist.
+    row of each set of identical cleaned rows is kept, so ``raw rows = cleaned
+    rows + rejected rows``.
+
+    Every row is parsed once and written to a side table with a number, its
+    reason and a digest of its cleaned values. The smallest number per digest is
+    kept, a partial aggregate over three numbers a row, so a row repeated many
+    times is collapsed before the shuffle.
     """
-    rid = "_rid"
-    if row_id is None:
-        tagged = raw.withColumn(rid, F.monotonically_increasing_id())
-    else:
-        tagged = raw.withColumnRenamed(row_id, rid)
-    raw_cols = [c for c in tagged.columns if c != rid]
-    names = [normalize_name(c) for c in raw_cols]
-    by_name = dict(zip(names, raw_cols))
+    names = [normalize_name(c) for c in raw.columns]
+    by_name = dict(zip(names, raw.columns))
     shown = [
         (_q(by_name[k]).cast("string") if k in by_name else F.lit(None).cast("string")).alias(f"_show{i}")
         for i, k in enumerate(REJECT_FIELDS)
     ]
-    body = tagged.select(rid, *shown, *[_q(c).alias(n) for c, n in zip(raw_cols, names)])
     parsed = (
-        body.transform(cleaning.parse_dates)
+        raw.select(*shown, *[_q(c).alias(n) for c, n in zip(raw.columns, names)])
+        .transform(cleaning.parse_dates)
         .transform(cleaning.coerce_numerics)
         .transform(cleaning.normalize_text)
         .transform(cleaning.drop_geometry)
         .transform(evaluate_once)
-        .persist()
     )
     clean_cols = [n for n in names if n != "geometry"]
-    has_date = F.col("occ_date").isNotNull() if "occ_date" in clean_cols else F.lit(True)
-    has_coords = F.lit(True)
+    lacks_date = F.col("occ_date").isNull() if "occ_date" in clean_cols else F.lit(False)
+    lacks_coordinate = F.lit(False)
     for c in ("lat_wgs84", "long_wgs84"):
         if c in clean_cols:
-            has_coords = has_coords & F.col(c).isNotNull()
+            lacks_coordinate = lacks_coordinate | F.col(c).isNull()
+    reason = F.when(lacks_date, "bad_occ_date").when(lacks_coordinate, "missing_coordinate")
     out = [F.col(f"_show{i}").alias(name) for i, name in enumerate(REJECT_FIELDS.values())]
-    dropped = parsed.where(~has_date | ~has_coords).select(
-        *out, F.when(~has_date, F.lit("bad_occ_date")).otherwise(F.lit("missing_coordinate")).alias("reason")
+    digest = row_digest(clean_cols)
+    judged = write_side_table(
+        parsed.select(*out, reason.alias("reason"), F.monotonically_increasing_id().alias("_row"), digest["a"].alias("_a"), digest["b"].alias("_b")),
+        scratch_path(raw.sparkSession, "judged-rows"),
     )
-    eligible = parsed.where(has_date & has_coords)
-    kept = eligible.groupBy(*[_q(c) for c in clean_cols]).agg(F.min(rid).alias(rid)).select(rid)
-    duplicates = eligible.join(kept, on=rid, how="left_anti").select(*out, F.lit("duplicate").alias("reason"))
-    return dropped.unionByName(duplicates)
+    usable = judged.where(F.col("reason").isNull())
+    kept = usable.groupBy("_a", "_b").agg(F.min("_row").alias("_row")).select("_row")
+    duplicates = usable.join(kept, "_row", "left_anti").withColumn("reason", F.lit("duplicate"))
+    columns = [*REJECT_FIELDS.values(), "reason"]
+    return judged.where(F.col("reason").isNotNull()).select(*columns).unionByName(duplicates.select(*columns))

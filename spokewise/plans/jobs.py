@@ -14,13 +14,14 @@ from spokewise.operators import quality
 from spokewise.plans import aliases, feeds, insights, lag, models, parsing, pipelines, reports, spatial, views
 from spokewise.session import checkpoint_root, scratch_path
 from spokewise.sources import messages as msg
-from spokewise.sources.tables import read_table, read_table_with_row_ids, write_side_table
+from spokewise.sources.tables import read_table, write_side_table
 from spokewise.streaming import pipelines as streams
 from spokewise.streaming import sources as stream_sources
 
 RECORDS = "theft_records"
 REPORTS = "theft_reports"
 MESSAGES = "theft_messages"
+REPORTING_DATABASE = "default"
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,8 +279,7 @@ def report_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row the cleaner drops, with the reason, written to a side table."""
-    raw = read_table_with_row_ids(spark, data_dir, REPORTS, "_row")
-    rejected = quality.rejected_rows(raw, row_id="_row")
+    rejected = quality.rejected_rows(read_table(spark, data_dir, REPORTS))
     return write_side_table(rejected, scratch_path(spark, "rejected-reports"))
 
 
@@ -297,6 +297,17 @@ def load_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_reporting_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the stored analysis table and its seven views from the raw export; rows and thefts per name."""
+    out = scratch_path(spark, "reporting-database")
+    clean = _cleaned_reports(spark, data_dir, profile=False).rows
+    table = pipelines.load_analysis_table(
+        spark, clean, f"{out}/cleaned_csv", table_name=f"{REPORTING_DATABASE}.{RECORDS}", table_path=f"{out}/{RECORDS}"
+    )
+    views.store_views(table, REPORTING_DATABASE, out)
+    return views.stored_summary(spark.newSession(), REPORTING_DATABASE, RECORDS)
+
+
 # -- the message topic ------------------------------------------------------------------
 
 

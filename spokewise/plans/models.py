@@ -1,9 +1,8 @@
 """Learned models over the analysis table: recovery likelihood and missing-cost imputation.
 
 Both are Spark ML pipelines (distributed fitting, no data collected to the
-driver). Categorical fields are one-hot encoded when their vocabulary is
-small (brand, type, premises, division, season, time of day) or hashed when it
-is open-ended (model names), so the feature width does not grow with the data.
+driver). Categories are hashed into a vector of fixed width, so neither the
+features nor what the driver holds grow with the number of makes or models.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -51,16 +50,9 @@ def recovery_features(t: DataFrame) -> DataFrame:
 
 
 def recovery_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in RECOVERY_CATEGORIES]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in RECOVERY_CATEGORIES], outputCols=[f"{c}_vec" for c in RECOVERY_CATEGORIES],
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in RECOVERY_CATEGORIES] + ["log_cost", "cost_missing", "hour"], outputCol="features"
-    )
+    hasher = FeatureHasher(inputCols=[*RECOVERY_CATEGORIES, "log_cost", "cost_missing", "hour"], outputCol="features", numFeatures=1 << 14)
     model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[hasher, model])
 
 
 def _balanced(features: DataFrame) -> DataFrame:
@@ -80,12 +72,13 @@ def _balanced(features: DataFrame) -> DataFrame:
 def recovery_likelihood_model(t: DataFrame, test_fraction: float = 0.2, seed: int = 11) -> DataFrame:
     """Score every record with its probability of recovery.
 
-    A class-weighted logistic regression is fitted on a random ``1 -
-    test_fraction`` of the records; every record is then scored. Columns:
+    A class-weighted logistic regression is fitted on ``1 - test_fraction`` of
+    the incidents; every record is then scored. All bikes of an incident, and
+    all copies of a record, are on the same side of the split. Columns:
     the record's key fields, whether it was recovered, its score, whether it
     was held out of the fit, and the held-out ROC AUC (the same on every row).
     """
-    features = recovery_features(t).withColumn("held_out", F.rand(seed) < test_fraction)
+    features = recovery_features(t).withColumn("held_out", F.pmod(F.xxhash64("event_unique_id", F.lit(seed)), F.lit(10_000)) < 10_000 * test_fraction)
     weighted = _balanced(features)
     fitted = recovery_pipeline().fit(weighted.where(~F.col("held_out")))
     scored = fitted.transform(weighted).withColumn("recovery_probability", vector_to_array("probability")[1])

@@ -12,6 +12,7 @@ from spokewise.plans.insights import HOTSPOT_GRID_SQL, hotspot_grid
 from spokewise.schema import RECOVERED
 
 HOT_FACTOR = 5
+EARTH_RADIUS_KM = 6371.0
 
 # The eight neighbours of a grid cell (and the cell itself).
 _OFFSETS = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
@@ -67,14 +68,20 @@ def hotspot_clusters_kmeans(t: DataFrame, k: int = 8, seed: int = 7, max_iter: i
     Identical coordinates are first collapsed into weighted points (a partial
     aggregate), so the distributed k-means (k-means|| start) iterates over
     distinct places rather than every report. Placeholder (0, 0) and
-    out-of-range coordinates are left out of the fit and the counts.
+    out-of-range coordinates are left out of the fit and the counts. Places are
+    compared as points on a sphere, since a degree of longitude is shorter than
+    one of latitude.
     """
     points = (
         t.where(plausible_location())
         .groupBy("latitude", "longitude")
         .agg(F.count(F.lit(1)).cast("double").alias("weight"), F.count_if(F.col("status") == RECOVERED).alias("recovered"))
     )
-    features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(points)
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    on_sphere = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    features = VectorAssembler(inputCols=[*on_sphere], outputCol="features").transform(
+        points.withColumns({axis: value * EARTH_RADIUS_KM for axis, value in on_sphere.items()})
+    )
     model = KMeans(k=k, seed=seed, maxIter=max_iter, weightCol="weight", featuresCol="features").fit(features)
     assigned = model.transform(features)
     summary = assigned.groupBy(F.col("prediction").alias("cluster_id")).agg(

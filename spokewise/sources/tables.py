@@ -14,18 +14,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_table_with_row_ids(spark: SparkSession, data_dir: str, name: str, id_col: str = "_row") -> DataFrame:
-    """Read a table with a stable unique row identity (file and row position).
-
-    The identity comes from Parquet file metadata, so it is the same however
-    often a lost task recomputes the scan.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    return df.select("*", df["_metadata.file_path"].alias("_file"), df["_metadata.row_index"].alias("_pos")).selectExpr(
-        "*", f"struct(_file, _pos) AS {id_col}"
-    ).drop("_file", "_pos")
-
-
 def write_side_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a Parquet side table at ``path`` (replacing it) and read it back."""
     df.write.mode("overwrite").parquet(path)

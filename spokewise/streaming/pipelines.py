@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from spokewise import schema
 from spokewise.operators import cleaning
+from spokewise.operators.evaluation import row_digest
 from spokewise.plans.pipelines import CONSUME_CLEAN_EXPORT_SQL
 from spokewise.sources import messages as msg
 from spokewise.sources.csv_io import csv_sink
@@ -147,7 +148,8 @@ def decoded_rows(stream: DataFrame, columns: list[str] = STREAM_COLUMNS) -> Data
 def clean_incident_stream(stream: DataFrame, columns: list[str] = STREAM_COLUMNS) -> DataFrame:
     """Cleaned, de-duplicated incident rows of a message stream (stateful, no watermark)."""
     rows = decoded_rows(stream, columns).where(F.col("reason").isNull()).select(*columns)
-    return cleaning.clean_rows(rows).dropDuplicates()
+    clean = cleaning.clean_rows(rows)
+    return clean.withColumn("_digest", row_digest(clean.columns)).dropDuplicates(["_digest"]).drop("_digest")
 
 
 def clean_incidents_to_table(
@@ -160,8 +162,8 @@ def clean_incidents_to_table(
     """Append cleaned rows, once per distinct row across all runs, and set bad messages aside.
 
     One query reads the topic once: good messages are cleaned, bad ones keep
-    their raw fields; de-duplication keys good rows on their cleaned values and
-    bad messages on their offset, then each batch is split into the table and
+    their raw fields; de-duplication keeps a digest of good rows' cleaned values
+    and of bad messages' fields, then each batch is split into the table and
     the quarantine.
 
     By default de-duplication is exact over the whole history (its state grows
@@ -183,8 +185,8 @@ def clean_incidents_to_table(
         "arrival_ts",
     )
     keys = clean_cols + [c for c, _ in _BAD_COLUMNS]
-    both = good.unionByName(bad)
-    both = both.dropDuplicatesWithinWatermark(keys) if replay_window else both.dropDuplicates(keys)
+    both = good.unionByName(bad).withColumn("_digest", row_digest(keys))
+    both = both.dropDuplicatesWithinWatermark(["_digest"]) if replay_window else both.dropDuplicates(["_digest"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         is_bad = F.col("_bad_reason").isNotNull()

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise import schema
-from spokewise.functions import coerce, normalize_text, parse_timestamp
+from spokewise.functions import coerce, normalize_text, parse_timestamp, to_money, to_whole
 from spokewise.plans import jobs
 from tests import plain_rules as ref
 from tests.conftest import data_root
@@ -120,3 +120,12 @@ def test_text_matches_rules(spark, folder):
     bad = [(r.column_name, r.text, r.normalized) for r in rows if r.normalized != ref.normalize_text(r.text)]
     assert not bad, bad[:5]
     assert len({(r.column_name, r.text) for r in rows}) == len(rows)
+
+
+def test_no_digit_is_rounded_away(spark):
+    texts = {
+        "1e-30": (None, "0.00"), "3.0000000000000000000001": (None, "3.00"), "12.0": (12, "12.00"), "1.25e1": (None, "12.50"),
+        "1.20e1": (12, "12.00"), "100e-2": (1, "1.00"), "0e-99": (0, "0.00"), "0.00499999999999999999999": (None, "0.00"), "-0.005": (None, "-0.01"),
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", to_whole("t").alias("whole"), to_money("t").cast("string").alias("money"))
+    assert {r.t: (r.whole, r.money) for r in rows.collect()} == texts

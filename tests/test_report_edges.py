@@ -107,3 +107,16 @@ def test_views_and_registration(spark):
     assert spark.sql("SELECT recovery_rate FROM vw_division_performance").first()[0] == 50.0
     views.register_views(spark, t)
     assert spark.sql("SELECT count(*) FROM vw_master_table").first()[0] == 2
+
+
+def test_stored_views_outlive_the_session(spark, tmp_dir):
+    spark.sql("CREATE DATABASE IF NOT EXISTS stored_views_test")
+    for run, makes in enumerate((["TREK", "GIANT"], ["TREK", "TREK", None])):
+        t = table(spark, [{"bike_make": m, "occ_year": 2020, "occ_hour": 3} for m in makes])
+        t.write.mode("overwrite").option("path", f"{tmp_dir}/{run}/theft_records").saveAsTable("stored_views_test.theft_records")
+        for _ in range(2):
+            views.store_views(t, "stored_views_test", f"{tmp_dir}/{run}")
+            got = {r.view_name: (r.row_count, r.thefts) for r in views.stored_summary(spark.newSession(), "stored_views_test").collect()}
+            assert got["theft_records"] == got["vw_master_table"] == (len(makes), len(makes))
+            assert got["vw_bike_brands"] == ((2, 2), (1, 2))[run] and got["vw_yearly_trends"] == (1, len(makes)) and len(got) == 8
+    spark.sql("DROP DATABASE stored_views_test CASCADE")
