@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.operators import quality
-from spokewise.plans import aliases, feeds, insights, lag, models, parsing, pipelines, reports, spatial, views
+from spokewise.plans import aliases, feeds, forecast, insights, lag, models, parsing, pipelines, reports, spatial, views
 from spokewise.session import checkpoint_root, scratch_path
 from spokewise.sources import messages as msg
 from spokewise.sources.tables import read_table, write_side_table
@@ -426,6 +426,11 @@ def cost_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.cost_imputation_model(records(spark, data_dir))
 
 
+def theft_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected thefts per division and month of 2024, learned from the years before."""
+    return forecast.theft_forecast(records(spark, data_dir))
+
+
 def make_alias_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed brand groups of raw make spellings."""
     checkpoint_root(spark)
