@@ -26,8 +26,8 @@ KINDS = ("assign", "access", "hex", "entropy")
 MIN_ASSIGNED = 12
 
 WINDOW = 20
-#: Letters and digits, possibly with the signs of base-64 text, at least one window long, with a digit in the first window.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,19}[0-9])[A-Za-z0-9+/_-]{20,}={0,2}"
+#: Letters and digits, possibly with the signs of base-64 text, at least one window long, with a digit somewhere. An equals sign before a value is no padding.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
 #: Least bits per character for each class of characters.
 MIN_BITS = {r"^[0-9]+$": math.inf, r"^[0-9a-fA-F]+$": 3.0, r"^[A-Za-z0-9]+$": 3.6, "": 3.8}
 ALLOWED = (
