@@ -25,8 +25,8 @@ def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every group of near-duplicates."""
-    return without_near_duplicates(docs)
+    """Keep one document of every group of near-duplicates, texts at least 80 percent alike."""
+    return without_near_duplicates(docs, min_percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -62,8 +62,8 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The near-duplicate group of every document."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    """The near-duplicate group of every document; texts at least 85 percent alike are linked."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), min_percent=85)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 A document is the set of its distinct five-word shingles (a shorter text is one
 shingle). Two documents are linked when their sets' Jaccard similarity is at
-least ``MIN_PERCENT`` percent, and a group is everything that links connect.
+least ``min_percent`` percent, and a group is everything that links connect.
 
 * **Signatures.** One permutation places the shingles on a circle of 2**32
   places; a second permutation, shifted by one place per coordinate, gives
-  every coordinate's minimum. ``BANDS`` bands of ``ROWS`` coordinates miss a
-  pair at the threshold less than once in a million.
+  every coordinate's minimum. There are as many bands of ``ROWS`` coordinates
+  as it takes to miss a pair at the threshold about once in a million: 24 for
+  85 percent, 35 for 80.
 * **Copies.** Documents with equal sets are one vertex, so a text repeated in a
   third of all rows costs one signature in everything that follows.
 * **Stars.** In every bucket each vertex is compared with one leader, the vertex
@@ -22,7 +23,8 @@ least ``MIN_PERCENT`` percent, and a group is everything that links connect.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,13 @@ from spokewise.plans.graph import connected_components
 from spokewise.session import checkpoint_root
 
 MIN_PERCENT = 85
-BANDS = 24
 ROWS = 5
+MISSED = 1e-6
+
+
+def bands_for(min_percent: int) -> int:
+    """How many bands miss a pair of this similarity with a chance of ``MISSED`` at most."""
+    return math.ceil(math.log(MISSED) / math.log1p(-((min_percent / 100) ** ROWS))) if min_percent < 100 else 1
 
 
 def _permute32(x: np.ndarray, spare: np.ndarray) -> np.ndarray:
@@ -72,29 +79,32 @@ def _band_keys(signatures: np.ndarray, rows: int) -> np.ndarray:
     return keys
 
 
-def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk in word_chunks(batch.column(1)):
-            sets = shingle_sets(chunk)
-            full = [i for i, s in enumerate(sets) if len(s)]
-            keys = np.zeros((0, BANDS), dtype=np.uint64)
-            if full:
-                keys = _band_keys(circulant_signatures([sets[i] for i in full], BANDS * ROWS), ROWS)
-            digests = np.array([[s.sum(dtype=np.uint64), mix64(s ^ np.uint64(0xA5A5A5A5)).sum(dtype=np.uint64)] for s in sets])
-            lengths = np.zeros(len(sets), dtype=np.int64)
-            lengths[full] = BANDS
-            yield pa.record_batch(
-                {
-                    "id": batch.column(0).slice(chunk.first, chunk.last - chunk.first),
-                    "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                    "digest_a": pa.array(digests[:, 0].view(np.int64)),
-                    "digest_b": pa.array(digests[:, 1].view(np.int64)),
-                    "buckets": pa.ListArray.from_arrays(
-                        pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()),
-                        pa.array(keys.ravel().view(np.int64)),
-                    ),
-                }
-            )
+def _signer(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in word_chunks(batch.column(1)):
+                sets = shingle_sets(chunk)
+                full = [i for i, s in enumerate(sets) if len(s)]
+                keys = np.zeros((0, bands), dtype=np.uint64)
+                if full:
+                    keys = _band_keys(circulant_signatures([sets[i] for i in full], bands * ROWS), ROWS)
+                digests = np.array([[s.sum(dtype=np.uint64), mix64(s ^ np.uint64(0xA5A5A5A5)).sum(dtype=np.uint64)] for s in sets])
+                lengths = np.zeros(len(sets), dtype=np.int64)
+                lengths[full] = bands
+                yield pa.record_batch(
+                    {
+                        "id": batch.column(0).slice(chunk.first, chunk.last - chunk.first),
+                        "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                        "digest_a": pa.array(digests[:, 0].view(np.int64)),
+                        "digest_b": pa.array(digests[:, 1].view(np.int64)),
+                        "buckets": pa.ListArray.from_arrays(
+                            pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()),
+                            pa.array(keys.ravel().view(np.int64)),
+                        ),
+                    }
+                )
+
+    return sign
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,14 +122,14 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs ``(src, dst)`` whose full shingle sets reach the threshold."""
     left = sets.select(F.col("id").alias("src"), F.col("shingles").alias("_a"))
     right = sets.select(F.col("id").alias("dst"), F.col("shingles").alias("_b"))
     shared = F.size(F.array_intersect("_a", "_b"))
     sizes = F.size("_a") + F.size("_b")
     return (
-        pairs.join(left, "src").join(right, "dst").where(shared * (100 + MIN_PERCENT) >= sizes * MIN_PERCENT).select("src", "dst")
+        pairs.join(left, "src").join(right, "dst").where(shared * (100 + min_percent) >= sizes * min_percent).select("src", "dst")
     )
 
 
@@ -133,7 +143,7 @@ def _followers_of_leaders(shared: DataFrame) -> DataFrame:
     return shared.join(leaders, "bucket").where("id != dst").select(F.col("id").alias("src"), "dst").distinct()
 
 
-def _pairs_between_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def _pairs_between_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Pairs of different groups that may still be linked, among vertices of buckets with several groups."""
     labelled = shared.join(groups, "id")
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
@@ -145,7 +155,7 @@ def _pairs_between_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame)
         tokens.join(common, "token").groupBy("id", "component", "n")
         .agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("common"))
         .withColumn("unique", F.col("n") - F.size("common"))
-        .withColumn("first", F.floor(F.col("n") * (100 - MIN_PERCENT) / 100) + 1 - F.col("unique"))
+        .withColumn("first", F.floor(F.col("n") * (100 - min_percent) / 100) + 1 - F.col("unique"))
         .where("first > 0")
     )
     prefixes = ordered.select(
@@ -160,7 +170,7 @@ def _pairs_between_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame)
     # Two different groups under one shingle: at least one of them is not the largest there.
     small = prefixes.join(largest, "token").where("component != largest").drop("largest")
     a, b = small.alias("a"), prefixes.alias("b")
-    reach = F.least("a.left", "b.left") * (100 + MIN_PERCENT) >= (F.col("a.n") + F.col("b.n")) * MIN_PERCENT
+    reach = F.least("a.left", "b.left") * (100 + min_percent) >= (F.col("a.n") + F.col("b.n")) * min_percent
     return (
         a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.component") != F.col("b.component")) & reach)
         .select(F.least("a.id", "b.id").alias("src"), F.greatest("a.id", "b.id").alias("dst"))
@@ -168,8 +178,8 @@ def _pairs_between_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame)
     )
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Label every row of ``docs`` with its near-duplicate group.
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_percent: int = MIN_PERCENT) -> DataFrame:
+    """Label every row of ``docs`` with its near-duplicate group; texts at least ``min_percent`` percent alike are linked.
 
     Returns one row per input row: ``id_col``, ``n_shingles`` (size of its
     shingle set), ``component_id`` (smallest id in its group, itself included)
@@ -180,7 +190,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     checkpoint_root(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = source.mapInArrow(
-        _signature_batches, "id long, n_shingles long, digest_a long, digest_b long, buckets array<long>"
+        _signer(bands_for(min_percent)), "id long, n_shingles long, digest_a long, digest_b long, buckets array<long>"
     ).checkpoint()
     worded = signed.where("n_shingles > 0 AND id IS NOT NULL")
     copies = worded.groupBy("digest_a", "digest_b", "n_shingles").agg(F.min("id").alias("vertex"))
@@ -190,9 +200,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = bands.join(mates, "bucket").checkpoint()
     vertices = shared.select("id").distinct()
     sets = source.join(vertices, "id", "left_semi").mapInArrow(_set_batches, "id long, shingles array<long>").checkpoint()
-    links = _verified(_followers_of_leaders(shared), sets).checkpoint()
+    links = _verified(_followers_of_leaders(shared), sets, min_percent).checkpoint()
     groups = connected_components(vertices, links)
-    more = _verified(_pairs_between_groups(shared, groups, sets), sets).checkpoint()
+    more = _verified(_pairs_between_groups(shared, groups, sets, min_percent), sets, min_percent).checkpoint()
     # Links between groups join whole groups, so only group labels take part in the second search.
     relabel = more.join(groups.select(F.col("id").alias("src"), F.col("component").alias("a")), "src").join(
         groups.select(F.col("id").alias("dst"), F.col("component").alias("b")), "dst"
@@ -212,10 +222,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
 
 
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_percent: int = MIN_PERCENT) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of every group the document with the smallest id stays.
 
     Rows that repeat both id and text count as one document. All columns are kept.
     """
-    dropped = near_duplicate_groups(docs, id_col, text_col).where("NOT kept").select(id_col).distinct()
+    dropped = near_duplicate_groups(docs, id_col, text_col, min_percent).where("NOT kept").select(id_col).distinct()
     return docs.join(dropped, id_col, "left_anti").dropDuplicates([id_col, text_col])
