@@ -93,5 +93,5 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Perplexity of every document under a model of the documents labelled as good, with its language's threshold."""
-    return score_perplexity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where("quality = 1"))
+    """Perplexity of every document under a model of the documents labelled as good and not toxic, with its language's threshold."""
+    return score_perplexity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0"))
