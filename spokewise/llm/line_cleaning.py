@@ -6,7 +6,7 @@ Rules look at one line at a time and remove it when it
 * is navigation: parts set off by bars, arrows or bullets,
 * is boilerplate: a notice about cookies, scripts, log-in, sharing or rights,
 * is noise: word after word with repeated marks such as ``!!`` or ``###``,
-* repeats an earlier line of the document.
+* has words and repeats an earlier line of the document.
 
 A document is kept when it has enough words, is not mostly repeated phrases and
 ``MIN_KEPT_PERCENT`` of its characters are in lines that stay. All of this is
@@ -127,10 +127,9 @@ def clean_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def _first_of_each(lines: Column) -> Column:
     """The lines without later repeats; lines without words all stay."""
-    empty = F.filter(lines, lambda x: ~x.rlike(WORD_CHARACTER))
-    return F.when(F.size(empty) <= 1, F.array_distinct(lines)).otherwise(
-        F.array_distinct(F.filter(lines, lambda x: x.rlike(WORD_CHARACTER)))
-    )
+    # No line holds a line feed, so one with its position behind it makes lines without words differ.
+    marked = F.transform(lines, lambda x, i: F.when(x.rlike(WORD_CHARACTER), x).otherwise(F.concat(x, F.lit("\n"), i.cast("string"))))
+    return F.transform(F.array_distinct(marked), lambda x: F.substring_index(x, "\n", 1))
 
 
 def cleaned_documents(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
