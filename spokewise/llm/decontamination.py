@@ -4,8 +4,8 @@ A seed is a window of ``SPAN`` words of which a fixed mask reads only some, so a
 replaced word at a position that the mask ignores does not break the match.
 The seeds of all benchmark items are joined with those of all documents; a
 match aligns an item with a place in a document. Around it, aligned words are
-compared: an overlap counts when the best stretch has at least four matching
-words in five and ``MIN_MATCHED`` of them (four fifths of a shorter item).
+compared: every separate stretch counts that has at least four matching words
+in five and ``MIN_MATCHED`` of them (four fifths of a shorter item).
 
 Most documents share no seed with a benchmark. A bitmap of the benchmark's
 seeds, of a fixed size however large the benchmark, lets tasks skip them before
@@ -76,13 +76,29 @@ def _bitmap(seeds: DataFrame) -> np.ndarray:
     return words.view(np.uint8)
 
 
-def best_stretch(same: np.ndarray) -> tuple[int, int]:
-    """Start and end of the stretch of aligned words where matches most outweigh replaced words, four to one."""
+def stretches(same: np.ndarray) -> list[tuple[int, int]]:
+    """Starts and ends of all separate stretches of aligned words where matches outweigh replaced words, four to one.
+
+    These are the maximal scoring subsequences of Ruzzo and Tompa, found in one
+    pass over the runs of matching words: a run joins an earlier stretch when
+    that raises the score of both.
+    """
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], same.astype(np.int8), [0]])))
     sums = np.concatenate([[0], np.cumsum(np.where(same, 1, -4))])
-    lowest = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - lowest))
-    start = int(np.flatnonzero(sums[: end + 1] == lowest[end])[-1])
-    return start, end
+    # Start, end, the sums there, and the last stretch before it that starts at a lower sum.
+    found: list[tuple[int, int, int, int, int]] = []
+    for start, end in edges.reshape(-1, 2).tolist():
+        low, high, before = int(sums[start]), int(sums[end]), len(found) - 1
+        while True:
+            while before >= 0 and found[before][2] >= low:
+                before = found[before][4]
+            if before < 0 or found[before][3] >= high:
+                break
+            joined = before
+            start, _, low, _, before = found[joined]
+            del found[joined:]
+        found.append((start, end, low, high, before))
+    return [(start, end) for start, end, *_ in found]
 
 
 _OVERLAP = "id long, item long, at_word long, n_words long, n_matched long"
@@ -109,10 +125,11 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if low >= high:
                         continue
                     same = words[low:high] == item[low - shift : high - shift]
-                    start, end = best_stretch(same)
-                    matched = int(same[start:end].sum())
-                    if matched >= min(MIN_MATCHED, math.ceil(0.8 * len(item))):
-                        found.append((ids[row], numbers[k], low + start, end - start, matched))
+                    least = min(MIN_MATCHED, math.ceil(0.8 * len(item)))
+                    for start, end in stretches(same) if same.sum() >= least else ():
+                        matched = int(same[start:end].sum())
+                        if matched >= least:
+                            found.append((ids[row], numbers[k], low + start, end - start, matched))
         columns = list(zip(*found)) or [()] * 5
         yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["id", "item", "at_word", "n_words", "n_matched"])
 
