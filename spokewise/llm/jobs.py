@@ -17,7 +17,8 @@ from spokewise.llm.perplexity import score_perplexity
 from spokewise.llm.secrets_scan import KINDS, find_secrets, listed
 from spokewise.llm.sharding import with_shards
 from spokewise.llm.token_counts import count_tokens
-from spokewise.session import checkpoint_root
+from spokewise.llm.token_files import read_token_files, write_token_files
+from spokewise.session import checkpoint_root, scratch_path
 from spokewise.sources.tables import read_table
 
 #: The longest text, in tokens, that training takes in one piece.
@@ -95,3 +96,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of the documents labelled as good and not toxic, with its language's threshold."""
     return score_perplexity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0"))
+
+
+def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and digest of every document's token ids, as read back from packed files in order of documents."""
+    vocabulary, folder = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), scratch_path(spark, "token-ids")
+    index = write_token_files(read_table(spark, data_dir, "documents"), vocabulary, folder)
+    return read_token_files(index, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
