@@ -18,6 +18,7 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -106,6 +107,10 @@ class Encoder:
         return result, np.diff(upto)
 
 
+#: A worker process keeps its encoder, and the pieces that it knows, from task to task.
+_encoder = lru_cache(maxsize=1)(Encoder)
+
+
 class TokenFileWriter:
     """Appends ids to a file, a block at a time."""
 
@@ -190,7 +195,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         name = f"part-{part:08d}-{uuid.uuid4().hex}.ids"
-        encoder, writer, at = Encoder(definition.value), None, 0
+        encoder, writer, at = _encoder(definition.value), None, 0
         for batch in batches:
             for first, last, data, offsets in _text_chunks(batch.column(1)):
                 if writer is None:
