@@ -30,12 +30,6 @@ def null_profile(df: DataFrame) -> DataFrame:
     return wide.unpivot([], [_q(c) for c in df.columns], "column_name", "missing")
 
 
-def shape_row(df: DataFrame, stage: str, columns: int | None = None) -> DataFrame:
-    """One row ``(stage, rows, columns)`` describing ``df``."""
-    width = len(df.columns) if columns is None else columns
-    return df.agg(F.lit(stage).alias("stage"), F.count(F.lit(1)).alias("rows"), F.lit(width).cast("int").alias("columns"))
-
-
 # Raw columns shown for a rejected row (cleaned name -> output name).
 REJECT_FIELDS = {
     "_id": "_id",

@@ -301,10 +301,10 @@ def refresh_reporting_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stored analysis table and its seven views from the raw export; rows and thefts per name."""
     out = scratch_path(spark, "reporting-database")
     clean = _cleaned_reports(spark, data_dir, profile=False).rows
-    table = pipelines.load_analysis_table(
+    pipelines.load_analysis_table(
         spark, clean, f"{out}/cleaned_csv", table_name=f"{REPORTING_DATABASE}.{RECORDS}", table_path=f"{out}/{RECORDS}"
     )
-    views.store_views(table, REPORTING_DATABASE, out)
+    views.store_views(spark, REPORTING_DATABASE, RECORDS)
     return views.stored_summary(spark.newSession(), REPORTING_DATABASE, RECORDS)
 
 
@@ -344,7 +344,7 @@ def consume_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns consumed, decoded and left after cleaning the topic."""
-    return pipelines.stage_counts(topic(spark, data_dir))
+    return pipelines.stage_counts(topic(spark, data_dir), scratch_path(spark, "stage-counts"))
 
 
 # -- streaming over the topic ------------------------------------------------------------

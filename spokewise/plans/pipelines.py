@@ -19,7 +19,7 @@ from spokewise import schema
 from spokewise.operators import cleaning, quality
 from spokewise.plans.parsing import CLEAN_THEFT_REPORTS_SQL, clean_rows_sql, strip_sql
 from spokewise.sources import csv_io, messages as msg
-from spokewise.sources.tables import write_side_table
+from spokewise.sources.tables import write_counted, write_side_table
 
 log = logging.getLogger(__name__)
 
@@ -51,13 +51,23 @@ def clean_export(raw: DataFrame, out_dir: str, profile: bool = True) -> CleanRun
     return CleanRun(rows=rows, null_profile=nulls)
 
 
-def stage_shapes(messages_df: DataFrame, objects: DataFrame, columns: list[str], cleaned: DataFrame) -> DataFrame:
+def stage_shapes(spark: SparkSession, counts: dict[str, int], columns: int, cleaned: int, cleaned_columns: int) -> DataFrame:
     """Rows and columns consumed, decoded to raw rows, and left after cleaning."""
-    return (
-        quality.shape_row(messages_df, "consumed", 1)
-        .unionByName(quality.shape_row(objects, "raw", len(columns)))
-        .unionByName(quality.shape_row(cleaned, "cleaned"))
-    )
+    shapes = [("consumed", counts["rows"], 1), ("raw", counts["objects"], columns), ("cleaned", cleaned, cleaned_columns)]
+    return spark.createDataFrame(shapes, "stage string, rows bigint, columns int")
+
+
+def _clean_topic(messages_df: DataFrame, path: str) -> tuple[DataFrame, DataFrame, dict[str, int], int]:
+    """The topic decoded into a table at ``path``, its cleaned rows, message counts, and the number of columns they name.
+
+    Cleaned rows have the export's columns and the producer's file name, and
+    any further column that a message brings.
+    """
+    decoded, counts = msg.store_decoded(messages_df, path)
+    objects = decoded.where(F.col("reason").isNull())
+    spellings = msg.discover_spellings(objects)
+    raw = msg.to_raw_rows(objects, msg.order_columns({*TOPIC_COLUMNS, *spellings}), spellings)
+    return decoded, cleaning.clean_incidents(raw), counts, len(spellings)
 
 
 def consume_and_export(
@@ -68,31 +78,23 @@ def consume_and_export(
 ) -> CleanRun:
     """Drain messages, set bad ones aside, clean the rest and overwrite CSV exports.
 
-    The result always has the export's columns and the producer's file name,
-    and any further column that a message brings. With no usable message the
-    destinations are left untouched. Every write raises on failure (nothing is
-    only printed).
+    The topic is decoded once, into a table from which good and bad messages are
+    read. With no usable message the destinations are left untouched. Every
+    write raises on failure (nothing is only printed).
     """
-    classified = msg.classify(messages_df).persist()
-    quarantined = write_side_table(
-        classified.where(F.col("reason").isNotNull()).drop("_fields"), f"{out_dir}/quarantine"
-    )
-    objects = classified.where(F.col("reason").isNull())
-    spellings = msg.discover_spellings(objects)
-    columns = msg.order_columns({*TOPIC_COLUMNS, *spellings})
-    raw = msg.to_raw_rows(objects, columns, spellings)
-    rows = write_side_table(cleaning.clean_incidents(raw), f"{out_dir}/cleaned")
-    stages = write_side_table(stage_shapes(classified, objects, list(spellings), rows), f"{out_dir}/stages")
+    decoded, clean, counts, n_columns = _clean_topic(messages_df, f"{out_dir}/decoded")
+    quarantined = write_side_table(decoded.where(F.col("reason").isNotNull()).drop("_fields"), f"{out_dir}/quarantine")
+    n_rows = write_counted(clean, lambda c: c.write.mode("overwrite").parquet(f"{out_dir}/cleaned"))["rows"]
+    rows = spark.read.schema(clean.schema).parquet(f"{out_dir}/cleaned")
+    stages = write_side_table(stage_shapes(spark, counts, n_columns, n_rows, len(clean.columns)), f"{out_dir}/stages")
     _log_table("stage shapes", stages)
     profile = write_side_table(quality.null_profile(rows), f"{out_dir}/null_profile")
     _log_table("missing values after cleaning", profile)
-    consumed = stages.where(F.col("stage") == "raw").first()
-    if consumed is not None and consumed["rows"] > 0:
+    if counts["objects"]:
         for uri in destinations:
             csv_io.csv_sink(rows, uri)
     else:
         log.info("no usable messages; exports left untouched")
-    classified.unpersist()
     return CleanRun(rows=rows, null_profile=profile, stages=stages, quarantined=quarantined)
 
 
@@ -111,7 +113,9 @@ def load_analysis_table(
     ``''`` (CSV cannot tell empty from missing). With ``table_name`` the result
     is saved to the catalog, replacing the table (at ``table_path`` if given),
     partitioned by ``partition_by`` - by default the occurrence year, so the
-    year-range reports read only the partitions they need.
+    year-range reports read only the partitions they need. Rows are gathered by
+    these columns before they are written and large groups are spread over
+    several tasks, so the number of files follows the size of the table.
     """
     csv_io.csv_sink(clean, csv_uri)
     loaded = csv_io.csv_read_typed(spark, csv_uri, schema.clean_schema(clean.columns))
@@ -119,7 +123,8 @@ def load_analysis_table(
     text_cols = [f.name for f in schema.ANALYSIS_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
     table = table.fillna("", subset=text_cols)
     if table_name:
-        writer = table.write.mode("overwrite").format("parquet").partitionBy(*partition_by)
+        gathered = table.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else table
+        writer = gathered.write.mode("overwrite").format("parquet").partitionBy(*partition_by)
         if table_path:
             writer = writer.option("path", table_path)
         writer.saveAsTable(table_name)
@@ -127,13 +132,10 @@ def load_analysis_table(
     return table
 
 
-def stage_counts(messages_df: DataFrame) -> DataFrame:
-    """Shapes of a batch clean of the topic, computed without writing any export."""
-    objects = msg.classify(messages_df).where(F.col("reason").isNull())
-    spellings = msg.discover_spellings(objects)
-    columns = list(spellings)
-    cleaned = cleaning.clean_incidents(msg.to_raw_rows(objects, columns, spellings))
-    return stage_shapes(messages_df, objects, columns, cleaned)
+def stage_counts(messages_df: DataFrame, out_dir: str) -> DataFrame:
+    """Shapes of a batch clean of the topic, without any export; the topic is decoded once, into a table in ``out_dir``."""
+    _, cleaned, counts, n_columns = _clean_topic(messages_df, f"{out_dir}/decoded")
+    return stage_shapes(messages_df.sparkSession, counts, n_columns, cleaned.count(), len(cleaned.columns))
 
 
 def publish_export(

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,3 +21,15 @@ def write_side_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a Parquet side table at ``path`` (replacing it) and read it back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_counted(df: DataFrame, write: Callable[[DataFrame], object], **counts: Column) -> dict[str, int]:
+    """Call ``write(df)`` and return how many ``rows`` it wrote, counted while they were written.
+
+    More counts can be named, each an aggregate over the written rows. Nothing
+    is read or computed again. A task that is repeated counts once.
+    """
+    seen = Observation()
+    named = {"rows": F.count(F.lit(1)), **counts}
+    write(df.observe(seen, *[c.alias(name) for name, c in named.items()]))
+    return {name: seen.get.get(name) or 0 for name in named}

@@ -11,7 +11,7 @@ from spokewise.plans import aliases, pipelines
 from spokewise.plans.quantiles import lower_quantile
 from spokewise.sources import messages as msg
 
-BROKEN = ['{"a":"1"} junk }', '{"a":"1"}{"b":"2"}', "1 2", '"x" y', "null x", "[1][2]", "", "{"]
+BROKEN = ['{"a":"1"} junk }', '{"a":"1"}{"b":"2"}', "1 2", '"x" y', "null x", "[1][2]", "", "{", '{"a":"1"},"~"] junk']
 
 
 def test_only_whole_json_values_count(spark):

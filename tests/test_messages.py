@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+
+from spokewise import schema
 from spokewise.plans import jobs, pipelines
 from spokewise.sources import csv_io
 from spokewise.sources import messages as msg
@@ -78,6 +81,25 @@ def test_csv_scan_keeps_text_and_fails_on_missing_path(spark, tmp_dir):
     assert sent == 2
 
 
+def test_messages_are_decoded_and_counted_once(spark, tmp_dir):
+    decoded, counts = msg.store_decoded(frame(spark).repartition(3), f"{tmp_dir}/decoded")
+    assert counts == {"rows": len(VALUES), "objects": 5}
+    assert "from_json" not in decoded._jdf.queryExecution().toString()
+    assert sorted(r.msg_offset for r in decoded.where("reason IS NULL").collect()) == [0, 1, 2, 10, 13]
+    assert {r.value for r in decoded.where("reason IS NOT NULL").collect()} == {v for o, v in VALUES if o not in (0, 1, 2, 10, 13)}
+    assert msg.topic_publish(frame(spark).limit(0), f"{tmp_dir}/none") == 0
+
+
+def test_few_files_per_year(spark, tmp_dir):
+    rows = spark.range(4000).selectExpr("TIMESTAMP_NTZ'2020-01-01 00:00:00' AS occ_date", "int(2014 + id % 10) AS occ_year", "1.0D AS lat_wgs84", "1.0D AS long_wgs84")
+    empty = spark.createDataFrame([], schema.clean_schema([c for c in schema.EXPORT_COLUMNS if c != "geometry"]))
+    clean = empty.unionByName(rows, allowMissingColumns=True).repartition(20)
+    table = pipelines.load_analysis_table(spark, clean, f"{tmp_dir}/csv", "few_files_test", f"{tmp_dir}/table")
+    assert table.count() == 4000 and table.select("occ_year").distinct().count() == 10
+    assert len(glob.glob(f"{tmp_dir}/table/occ_year=*/*.parquet")) == 10
+    spark.sql("DROP TABLE few_files_test")
+
+
 def test_topic_laws(spark, sf001):
     quarantined = jobs.quarantine_bad_messages(spark, sf001).count()
     stages = {r.stage: (r.rows, r.columns) for r in jobs.stage_counts(spark, sf001).collect()}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -109,14 +111,22 @@ def test_views_and_registration(spark):
     assert spark.sql("SELECT count(*) FROM vw_master_table").first()[0] == 2
 
 
-def test_stored_views_outlive_the_session(spark, tmp_dir):
-    spark.sql("CREATE DATABASE IF NOT EXISTS stored_views_test")
-    for run, makes in enumerate((["TREK", "GIANT"], ["TREK", "TREK", None])):
-        t = table(spark, [{"bike_make": m, "occ_year": 2020, "occ_hour": 3} for m in makes])
-        t.write.mode("overwrite").option("path", f"{tmp_dir}/{run}/theft_records").saveAsTable("stored_views_test.theft_records")
-        for _ in range(2):
-            views.store_views(t, "stored_views_test", f"{tmp_dir}/{run}")
-            got = {r.view_name: (r.row_count, r.thefts) for r in views.stored_summary(spark.newSession(), "stored_views_test").collect()}
-            assert got["theft_records"] == got["vw_master_table"] == (len(makes), len(makes))
-            assert got["vw_bike_brands"] == ((2, 2), (1, 2))[run] and got["vw_yearly_trends"] == (1, len(makes)) and len(got) == 8
+def test_stored_views_outlive_the_session_and_follow_the_table(spark, sf0001, tmp_dir):
+    spark.sql("CREATE DATABASE stored_views_test")
+    records = spark.read.parquet(f"{sf0001}/theft_records.parquet")
+    odd = table(spark, [{"bike_make": m, "occ_year": 2020, "occ_hour": h} for m, h in ((" gi ", 3), ("", None), (None, 16), ("UNKNOWN", 21))])
+    records.unionByName(odd).write.option("path", f"{tmp_dir}/theft_records").saveAsTable("stored_views_test.theft_records")
+    for _ in range(2):
+        views.store_views(spark, "stored_views_test")
+    for _ in range(2):
+        later = spark.newSession()
+        stored = later.table("stored_views_test.theft_records")
+        for name, build in views.VIEW_BUILDERS.items():
+            want, got = build(stored), later.table(f"stored_views_test.{name}")
+            assert got.columns == want.columns
+            assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect())), name
+        summary = {r.view_name: (r.row_count, r.thefts) for r in views.stored_summary(later, "stored_views_test").collect()}
+        assert len(summary) == 8 and summary["theft_records"] == summary["vw_master_table"] == (stored.count(), stored.count())
+        # The next round sees more rows, without the views being stored again.
+        odd.write.insertInto("stored_views_test.theft_records")
     spark.sql("DROP DATABASE stored_views_test CASCADE")
