@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.operators import quality
-from spokewise.plans import aliases, feeds, forecast, insights, lag, models, parsing, pipelines, reports, spatial, views
+from spokewise.plans import aliases, feeds, forecast, found_bikes, insights, lag, models, near_repeats, parsing, pipelines, reports, spatial, views
 from spokewise.session import checkpoint_root, scratch_path
 from spokewise.sources import messages as msg
 from spokewise.sources.tables import read_table, write_side_table
+from spokewise.streaming import archive
 from spokewise.streaming import pipelines as streams
 from spokewise.streaming import sources as stream_sources
 
@@ -308,6 +309,11 @@ def refresh_reporting_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.stored_summary(spark.newSession(), REPORTING_DATABASE, RECORDS)
 
 
+def match_found_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bike handed in as found, with earlier thefts of its make and model."""
+    return found_bikes.match_found_bikes(_cleaned_reports(spark, data_dir, profile=False).rows)
+
+
 # -- the message topic ------------------------------------------------------------------
 
 
@@ -402,6 +408,17 @@ def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.arrival_windows(message_stream(spark, data_dir), checkpoint, output)
 
 
+#: A run of the archive job takes the topic in about this many batches.
+ARCHIVE_BATCHES = 4
+
+
+def stream_archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic landed in an archive table, a quarter of it per batch at most; the ledger of batches."""
+    messages = topic(spark, data_dir)
+    limit = max(1, -(-messages.count() // ARCHIVE_BATCHES))
+    return archive.archive_messages(messages, limit, scratch_path(spark, "topic-archive"))
+
+
 # -- spatial, models and alias discovery -----------------------------------------------
 
 
@@ -411,6 +428,11 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.hotspot_regions(records(spark, data_dir))
 
 
+def near_repeat_thefts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per division, how many thefts another one followed within 200 metres and two weeks."""
+    return near_repeats.near_repeat_thefts(records(spark, data_dir))
+
+
 def hotspot_clusters_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Theft locations partitioned into k-means clusters, one row per centre."""
     return spatial.hotspot_clusters_kmeans(records(spark, data_dir))
