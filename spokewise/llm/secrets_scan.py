@@ -14,6 +14,7 @@ All of this is built-in Spark expressions over one row; nothing is shuffled.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +27,14 @@ KINDS = ("assign", "access", "hex", "entropy")
 MIN_ASSIGNED = 12
 
 WINDOW = 20
+PIECE = 256
 #: Letters and digits, possibly with the signs of base-64 text, at least one window long, with a digit somewhere. An equals sign before a value is no padding.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
 #: Least bits per character for each class of characters.
 MIN_BITS = {r"^[0-9]+$": math.inf, r"^[0-9a-fA-F]+$": 3.0, r"^[A-Za-z0-9]+$": 3.6, "": 3.8}
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|example|sample|dummy|placeholder|x{6}|0{8}|abcdefgh|12345678|(.)\1{5}"
-    r"|^[a-z]+([-_/][a-z]+)*[-_/]?[0-9]{0,8}$"
+    r"|^[a-z]+([-_/][a-z]+)*+[-_/]?[0-9]{0,8}$"
 )
 
 _NO_SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -66,28 +68,49 @@ def _spans(text: Column, pattern: str, kind: str, counts: object = None) -> Colu
 
 def _weight(count: Column) -> Column:
     """count * log2(count); a window's entropy is log2(WINDOW) less the sum of these over WINDOW."""
-    return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
+    return F.get(F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 1))), count)
 
 
-def _count(window: Column, character: Column) -> Column:
-    return (F.length(window) - F.length(F.replace(window, character, F.lit("")))).cast("double")
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _least_weight(piece: Column) -> Column:
+    """The smallest sum of weights of any window of the piece, whose counts follow from those of the window before."""
+
+    def with_letters(letters: Column) -> Column:
+        return _bound(F.array_distinct(letters), lambda kinds: _bound(F.transform(letters, lambda c: F.array_position(kinds, c).cast("int")), lambda codes: slide(kinds, codes)))
+
+    def slide(kinds: Column, codes: Column) -> Column:
+        window = F.slice(codes, 1, WINDOW)
+        first = F.transform(kinds, lambda _, k: F.size(F.filter(window, lambda c: c == k + 1)))
+
+        def step(done: Column, i: Column) -> Column:
+            counts, leaves, enters = done["counts"], F.get(codes, i - 1), F.get(codes, i + WINDOW - 1)
+            out, into = F.get(counts, leaves - 1), F.get(counts, enters - 1)
+            total = done["sum"] - _weight(out) + _weight(out - 1) - _weight(into) + _weight(into + 1)
+            moved = F.transform(counts, lambda n, k: n - (k + 1 == leaves).cast("int") + (k + 1 == enters).cast("int"))
+            new = _bound(total, lambda s: F.struct(moved.alias("counts"), s.alias("sum"), F.least(done["least"], s).alias("least")))
+            return F.when(leaves == enters, done).otherwise(new)
+
+        start = F.aggregate(first, F.lit(0.0), lambda s, n: s + _weight(n))
+        state = _bound(start, lambda s: F.struct(first.alias("counts"), s.alias("sum"), s.alias("least")))
+        steps = F.when(F.size(codes) > WINDOW, F.sequence(F.lit(1), F.size(codes) - WINDOW)).otherwise(F.array().cast("array<int>"))
+        return F.aggregate(steps, state, step, lambda d: d["least"])
+
+    return _bound(F.filter(F.split(piece, ""), lambda c: c != ""), with_letters)
 
 
 def highest_entropy(candidate: Column) -> Column:
-    """The largest Shannon entropy, in bits per character, of any window of the candidate."""
-    first = F.substring(candidate, 1, WINDOW)
-    start = F.aggregate(F.array_distinct(F.split(first, "")), F.lit(0.0), lambda s, c: s + F.when(c != "", _weight(_count(first, c))).otherwise(0.0))
-
-    def slide(done: Column, i: Column) -> Column:
-        kept = F.substring(candidate, i + 1, F.lit(WINDOW - 1))
-        leaves, enters = F.substring(candidate, i, F.lit(1)), F.substring(candidate, i + WINDOW, F.lit(1))
-        out, into = _count(kept, leaves), _count(kept, enters)
-        total = done["sum"] - _weight(out + 1) + _weight(out) - _weight(into) + _weight(into + 1)
-        return F.struct(total.alias("sum"), F.least(done["least"], total).alias("least"))
-
-    steps = F.when(F.length(candidate) > WINDOW, F.sequence(F.lit(1), F.length(candidate) - WINDOW)).otherwise(F.array().cast("array<int>"))
-    state = F.transform(F.array(start), lambda s: F.struct(s.alias("sum"), s.alias("least")))[0]
-    return F.lit(math.log2(WINDOW)) - F.aggregate(steps, state, slide, lambda d: d["least"]) / WINDOW
+    """The largest Shannon entropy, in bits per character, of any window of the candidate.
+
+    Long candidates are cut into pieces that overlap by a window less one
+    character, so every window is judged and the work grows with the length.
+    """
+    pieces = F.regexp_extract_all(candidate, F.lit(rf"(?=(.{{1,{PIECE + WINDOW - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+    whole = F.filter(pieces, lambda p: F.length(p) >= WINDOW)
+    return F.lit(math.log2(WINDOW)) - F.array_min(F.transform(whole, _least_weight)) / WINDOW
 
 
 def _looks_random(candidate: Column) -> Column:
