@@ -134,6 +134,28 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["id", "item", "at_word", "n_words", "n_matched"])
 
 
+class _Search:
+    """Places where a document and a benchmark item share a seed, and their verification."""
+
+    def __init__(self, docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str, item_text_col: str):
+        spark = docs.sparkSession
+        checkpoint_root(spark)
+        self.texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+        self.items = benchmark.where(F.col(item_col).isNotNull()).select(
+            F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("string").alias("text")
+        ).distinct()
+        seeds = self.items.mapInArrow(_seed_finder(), "id long, at long, seed long").checkpoint()
+        bitmap = spark.sparkContext.broadcast(_bitmap(seeds))
+        self.hits = self.texts.mapInArrow(_seed_finder(bitmap), "id long, at long, seed long")
+        self.known = seeds.select("seed", F.col("id").alias("item"), F.col("at").alias("item_at"))
+
+    def overlaps(self, hits: DataFrame, known: DataFrame) -> DataFrame:
+        """Verified overlaps at the places where seeds of documents (``hits``) meet those of items (``known``)."""
+        places = hits.join(known, "seed").select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct().checkpoint()
+        compared = places.join(self.items, "item").groupBy("id").agg(F.collect_list(F.struct("item", "shift", "text")).alias("items"))
+        return self.texts.join(compared, "id").select("id", "text", "items").mapInArrow(_verify, _OVERLAP)
+
+
 def benchmark_overlaps(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
     item_text_col: str = "text",
@@ -145,23 +167,21 @@ def benchmark_overlaps(
     ``n_matched`` (words that agree). Clean documents have no row, nor have
     rows or items without an id. An empty benchmark gives an empty result.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    items = benchmark.where(F.col(item_col).isNotNull()).select(
-        F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("string").alias("text")
-    ).distinct()
-    seeds = items.mapInArrow(_seed_finder(), "id long, at long, seed long").checkpoint()
-    bitmap = spark.sparkContext.broadcast(_bitmap(seeds))
-    hits = texts.mapInArrow(_seed_finder(bitmap), "id long, at long, seed long")
-    known = seeds.select("seed", F.col("id").alias("item"), F.col("at").alias("item_at"))
-    places = hits.join(known, "seed").select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct().checkpoint()
-    compared = places.join(items, "item").groupBy("id").agg(F.collect_list(F.struct("item", "shift", "text")).alias("items"))
-    overlaps = texts.join(compared, "id").select("id", "text", "items").mapInArrow(_verify, _OVERLAP).distinct()
-    return overlaps.withColumnsRenamed({"id": id_col, "item": item_col})
+    search = _Search(docs, benchmark, id_col, text_col, item_col, item_text_col)
+    return search.overlaps(search.hits, search.known).distinct().withColumnsRenamed({"id": id_col, "item": item_col})
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage, with all their columns."""
-    leaked = benchmark_overlaps(docs, benchmark, id_col, text_col).select(id_col).distinct()
+    """The rows of ``docs`` that hold no benchmark passage, with all their columns.
+
+    One overlap is enough to remove a document. A passage that many items share
+    is therefore compared with one of them first; only documents that this does
+    not settle meet the others.
+    """
+    search = _Search(docs, benchmark, id_col, text_col, "item_id", "text")
+    hits = search.hits.checkpoint()
+    one = search.known.groupBy("seed").agg(F.min(F.struct("item", "item_at")).alias("first")).select("seed", "first.*")
+    settled = search.overlaps(hits, one).select("id").distinct().checkpoint()
+    others = search.overlaps(hits.join(settled, "id", "left_anti"), search.known).select("id").distinct()
+    leaked = settled.union(others).withColumnRenamed("id", id_col)
     return docs.join(leaked, id_col, "left_anti")

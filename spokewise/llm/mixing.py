@@ -150,5 +150,7 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
 
     Rows that repeat an id are taken equally often; rows without an id are left out.
     """
-    copies = mix_sources(docs, id_col, text_col, source_col).where("copies > 0").groupBy(id_col).agg(F.max("copies").alias("_copies"))
-    return docs.join(copies, id_col).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    copies = mix_sources(docs, id_col, text_col, source_col).where("copies > 0").groupBy(F.col(id_col).alias("id")).agg(F.max("copies").alias("copies"))
+    # Packed, the row's own columns clash with none of ours.
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("id"))
+    return packed.join(copies, "id").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
