@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.labels import month_number
-from spokewise.plans.common import n
+from spokewise.plans.common import n, recovered
 
 FILTER_COLUMNS = ("occ_year", "division", "bike_type", "status", "season", "time_of_day")
 
@@ -78,3 +78,19 @@ def theft_breakdown(t: DataFrame, dims: Iterable[str] = BREAKDOWN_DIMENSIONS) ->
     return grouped.select(dimension.alias("dimension"), value.alias("value"), "theft_count").orderBy(
         "dimension", F.desc("theft_count"), F.asc_nulls_first("value")
     )
+
+
+def dashboard_cube(master: DataFrame) -> DataFrame:
+    """The dashboard's figures for every setting of its six filters, each set to one value or left open.
+
+    ``filters_set`` names the filters that are set; it tells a null in the data
+    from an open filter. Rows are counted once per full setting; only these
+    counts are then combined for the settings with open filters.
+    """
+    full = master.groupBy(*FILTER_COLUMNS).agg(
+        F.count("*").alias("thefts"), recovered().alias("recovered"), F.count("bike_cost").alias("priced"), F.sum("bike_cost").alias("total_value")
+    )
+    named = F.concat_ws(",", *(F.when(F.grouping(c) == 0, c) for c in FILTER_COLUMNS))
+    return full.cube(*FILTER_COLUMNS).agg(
+        named.alias("filters_set"), *(F.sum(c).alias(c) for c in ("thefts", "recovered", "priced")), F.sum("total_value").cast("decimal(22,2)").alias("total_value")
+    ).select("filters_set", *FILTER_COLUMNS, "thefts", "recovered", "priced", "total_value")

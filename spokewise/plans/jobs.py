@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.operators import quality
-from spokewise.plans import aliases, feeds, forecast, found_bikes, insights, lag, models, near_repeats, parsing, pipelines, reports, spatial, views
+from spokewise.plans import aliases, feeds, forecast, found_bikes, insights, lag, models, near_repeats, parsing, pipelines, reports, spatial, trends, views
 from spokewise.session import checkpoint_root, scratch_path
 from spokewise.sources import messages as msg
 from spokewise.sources.tables import read_table, write_side_table
@@ -314,6 +314,11 @@ def match_found_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return found_bikes.match_found_bikes(_cleaned_reports(spark, data_dir, profile=False).rows)
 
 
+def complete_recent_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thefts known per month and expected once late reports are in."""
+    return trends.complete_recent_months(_cleaned_reports(spark, data_dir, profile=False).rows)
+
+
 # -- the message topic ------------------------------------------------------------------
 
 
@@ -428,6 +433,16 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.hotspot_regions(records(spark, data_dir))
 
 
+def theft_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks with far more incidents in a division than the same season of earlier years had."""
+    return trends.theft_surge_alerts(records(spark, data_dir))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures for every setting of the dashboard's filters, stored as a table."""
+    return write_side_table(feeds.dashboard_cube(views.vw_master_table(records(spark, data_dir))), scratch_path(spark, "dashboard-cube"))
+
+
 def near_repeat_thefts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per division, how many thefts another one followed within 200 metres and two weeks."""
     return near_repeats.near_repeat_thefts(records(spark, data_dir))

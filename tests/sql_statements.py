@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from spokewise.plans import insights, jobs, lag, parsing, pipelines, spatial
+from spokewise.plans import insights, jobs, lag, parsing, pipelines, spatial, trends
 from spokewise.sources import messages
 
 SQL_STATEMENTS = {
@@ -24,6 +24,7 @@ SQL_STATEMENTS = {
     "area_thefts": insights.AREA_THEFTS_SQL,
     "consume_clean_export": pipelines.CONSUME_CLEAN_EXPORT_SQL,
     "stage_counts": pipelines.STAGE_COUNTS_SQL,
+    "theft_surge_alerts": trends.THEFT_SURGE_ALERTS_SQL,
     "hotspot_regions": spatial.HOTSPOT_REGIONS_SQL,
 }
 

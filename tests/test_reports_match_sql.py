@@ -18,7 +18,7 @@ from tests.sql_statements import SQL_STATEMENTS, job
 UNORDERED = {
     "map_points", "hotspot_grid", "decode_theft_messages", "multi_bike_incidents", "parse_report_dates",
     "coerce_report_numbers", "normalize_report_text", "clean_theft_reports", "report_null_profile",
-    "load_analysis_table", "consume_clean_export", "stage_counts",
+    "load_analysis_table", "consume_clean_export", "stage_counts", "theft_surge_alerts",
 }
 
 
