@@ -107,8 +107,10 @@ class Encoder:
         return result, np.diff(upto)
 
 
-#: A worker process keeps its encoder, and the pieces that it knows, from task to task.
-_encoder = lru_cache(maxsize=1)(Encoder)
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """The encoder that a worker process keeps, with the pieces that it knows, from task to task."""
+    return Encoder(definition)
 
 
 class TokenFileWriter:
