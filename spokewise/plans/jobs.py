@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.operators import quality
-from spokewise.plans import aliases, feeds, forecast, found_bikes, insights, lag, models, near_repeats, parsing, pipelines, reports, spatial, trends, views
+from spokewise.plans import aliases, cases, feeds, forecast, found_bikes, insights, lag, models, near_repeats, parsing, pipelines, reports, spatial, trends, views
 from spokewise.session import checkpoint_root, scratch_path
 from spokewise.sources import messages as msg
 from spokewise.sources.tables import read_table, write_side_table
@@ -22,6 +22,7 @@ from spokewise.streaming import sources as stream_sources
 RECORDS = "theft_records"
 REPORTS = "theft_reports"
 MESSAGES = "theft_messages"
+CASES = "theft_cases"
 REPORTING_DATABASE = "default"
 
 
@@ -474,6 +475,31 @@ def make_alias_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return aliases.make_alias_discovery(records(spark, data_dir))
 
 
+def _cases_with_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return cases.with_brand(read_table(spark, data_dir, CASES))
+
+
+def case_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brand behind the make of every case, however it is written."""
+    return _cases_with_brand(spark, data_dir).select("case_id", "bike_make", "brand")
+
+
+def case_value_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely value, with a range, of every bike reported without one."""
+    return cases.value_estimates(_cases_with_brand(spark, data_dir))
+
+
+def case_recovery_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of recovery of every case, judged by other incidents."""
+    return cases.recovery_scores(_cases_with_brand(spark, data_dir))
+
+
+def recovery_against_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recoveries of each division against what its kind of cases lets expect."""
+    return cases.recovery_against_expected(_cases_with_brand(spark, data_dir))
+
+
 def area_thefts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thefts, share and recovery rate per neighbourhood of the cleaned export."""
     return insights.area_thefts(_cleaned_reports(spark, data_dir, profile=False).rows)
