@@ -6,7 +6,8 @@ largest spread and adds them up in opposite order, so that large sums meet
 small ones. What has been combined is again a partial partition, which makes
 the method distributable: groups are dealt into cells of some ``CELL_GROUPS``,
 each cell is differenced in its own task, and the cells' partitions, k numbers
-for thousands of groups, are combined the same way at the end.
+for thousands of groups, are combined the same way, a thousand in a task, round
+by round.
 
 A group that alone outweighs an even shard could not be balanced by anything
 else. It is cut into as few parts as fit.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from spokewise.session import checkpoint_root
 
 CELL_GROUPS = 20_000
+CELLS_AT_ONCE = 1_000
 
 
 def combine(partitions: list[list[int]]) -> list[list[int]]:
@@ -54,6 +56,33 @@ def combine(partitions: list[list[int]]) -> list[list[int]]:
     return places[: len(partitions)]
 
 
+def _join_cells(sums: DataFrame, cells: int, shards: int) -> DataFrame:
+    """The shard of every ``place`` of every cell, given the ``bytes`` in each.
+
+    At most :data:`CELLS_AT_ONCE` cells meet in one task. What comes out is again
+    a cell, to be combined with others in the next round, until one is left.
+    """
+    left = -(-cells // CELLS_AT_ONCE)
+
+    def join(frame: pd.DataFrame) -> pd.DataFrame:
+        table = frame.pivot(index="cell", columns="place", values="bytes").reindex(columns=range(shards)).fillna(0).astype("int64").sort_index()
+        ordered = [sorted(range(shards), key=row.__getitem__, reverse=True) for row in table.values.tolist()]
+        final = combine([[row[j] for j in order] for row, order in zip(table.values.tolist(), ordered)])
+        found = [
+            (c, j, frame["into"].iloc[0], s, row[j])
+            for c, row, order, places in zip(table.index, table.values.tolist(), ordered, final) for j, s in zip(order, places)
+        ]
+        return pd.DataFrame(found, columns=["cell", "place", "into", "shard", "bytes"])
+
+    joined = sums.withColumn("into", F.pmod("cell", F.lit(left))).groupBy("into").applyInPandas(join, "cell long, place int, into long, shard int, bytes long")
+    if left == 1:
+        return joined.select("cell", "place", "shard")
+    joined = joined.checkpoint()
+    merged = joined.groupBy(F.col("into").alias("cell"), F.col("shard").alias("place")).agg(F.sum("bytes").alias("bytes"))
+    final = _join_cells(merged, left, shards).withColumnsRenamed({"cell": "into", "place": "_place", "shard": "_shard"})
+    return joined.withColumnRenamed("shard", "_place").join(final, ["into", "_place"]).select("cell", "place", F.col("_shard").alias("shard"))
+
+
 def with_shards(rows: DataFrame, size: str, group: str, spread: str, shards: int = 8) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) to ``rows``, balancing the sum of ``size``.
 
@@ -85,15 +114,8 @@ def with_shards(rows: DataFrame, size: str, group: str, spread: str, shards: int
         .groupBy("cell").applyInPandas(cell_places, f"key {key_type}, part int, cell long, bytes long, place int").checkpoint()
     )
 
-    def join_cells(frame: pd.DataFrame) -> pd.DataFrame:
-        table = frame.pivot(index="cell", columns="place", values="bytes").reindex(columns=range(shards)).fillna(0).astype("int64").sort_index()
-        ordered = [sorted(range(shards), key=row.__getitem__, reverse=True) for row in table.values.tolist()]
-        final = combine([[row[j] for j in order] for row, order in zip(table.values.tolist(), ordered)])
-        found = [(c, j, s) for c, order, places in zip(table.index, ordered, final) for j, s in zip(order, places)]
-        return pd.DataFrame(found, columns=["cell", "place", "shard"])
-
     sums = placed.groupBy("cell", "place").agg(F.sum("bytes").alias("bytes"))
-    final = sums.withColumn("all", F.lit("cells")).groupBy("all").applyInPandas(join_cells, "cell long, place int, shard int")
+    final = _join_cells(sums, cells, shards)
     homes = placed.join(final, ["cell", "place"]).select(F.col("key").alias(group), F.col("part").alias("_part"), "shard")
     return parted.join(homes, [group, "_part"]).select(*rows.columns, "shard")
 
