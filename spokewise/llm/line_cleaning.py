@@ -27,8 +27,8 @@ MIN_KEPT_PERCENT = 50
 BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 NOT_SYMBOLS = r"[^#*$%&|<>]+"
-#: A sentence end, perhaps closed by quotes or brackets.
-SENTENCE_END = r"[.!?:;…。！？؟।][\"'”’»)\]]*(?:\s|$)"
+#: A sentence end, perhaps closed by quotes or brackets. Thai and Lao write none: there, forty letters in a row are a sentence.
+SENTENCE_END = r"[.!?:;…。！？؟।։።။។།][\"'”’»)\]]*(?:\s|$)|(?:[\x{0E00}-\x{0EFF}]\s*){40}"
 NAVIGATION = r"(?:[|»›•·>]+\s+\S+\s+){2}[|»›•·>]"
 #: Notices are short lines; longer ones are prose that may well speak of cookies.
 LONGEST_NOTICE = 300
