@@ -21,14 +21,15 @@ white space, ``A-Z`` as ``a-z``, and known by 64-bit hashes.
   is itself judged by a model of the half of the trusted texts that it isn't in. So all trusted text sets the thresholds as well,
   by the quartiles of each language: no amount of junk moves them. A document is out when it lies ``FENCE`` interquartile
   ranges above the upper quartile. Short texts vary by chance, so they get ``CHANCE_BITS`` over the root of their length more.
-* **Disk.** Pairs are counted in ``ROUNDS`` rounds, each for its share of the first words. Rounds and models come one after
-  the other and give back their tables and shuffle files.
+* **One count** serves the three models: each pair has its count in all trusted texts and in one half of them.
+* **Disk.** Pairs are counted in ``COUNT_ROUNDS`` rounds and looked up in ``SCORE_ROUNDS``, each for its share of the first
+  words. Rounds come one after the other and give back their tables and shuffle files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 from functools import reduce
 
 import numpy as np
@@ -40,12 +41,16 @@ from spokewise.llm.words import mix64, word_chunks
 from spokewise.session import brief_shuffles, checkpoint_root, scratch_path
 from spokewise.sources.tables import brief_side_table, write_side_table
 
-FREQUENT = 1 << 20
+FREQUENT = 1 << 22
 BITMAP_BITS = 26
-ROUNDS = 2
+COUNT_ROUNDS = 2
+#: A power of two.
+SCORE_ROUNDS = 4
 FENCE = 3.0
 CHANCE_BITS = 12.0
 
+WEIGHTS = ["weight0", "weight1", "weight2"]
+
 
 def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix64(before * np.uint64(0x9E3779B97F4A7C15) + word)
@@ -67,160 +72,211 @@ def _pairs(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray,
 
 
 def _counter(part: int):
-    """Counts of the word pairs whose first word belongs to the ``part``-th of ``ROUNDS`` parts."""
-    rounds = ROUNDS
+    """Counts of the word pairs whose first word belongs to the ``part``-th of ``COUNT_ROUNDS`` parts: ``n`` in all, ``odd`` in texts of half 1."""
+    rounds = COUNT_ROUNDS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for *_, before, word, pair in _pairs(batch.column(0)):
-                own = before % np.uint64(rounds) == part
-                before, word = before[own], word[own]
-                _, first, n = np.unique(pair[own], return_index=True, return_counts=True)
-                yield pa.record_batch([pa.array(c.view(np.int64)) for c in (before[first], word[first], n)], names=["before", "word", "n"])
+            half = batch.column(1).to_numpy()
+            for start, stop, text, before, word, pair in _pairs(batch.column(0)):
+                own = np.flatnonzero(before % np.uint64(rounds) == part)
+                _, first, where, n = np.unique(pair[own], return_index=True, return_inverse=True, return_counts=True)
+                odd = np.bincount(where, weights=half[start:stop][text[own]], minlength=len(n)).astype(np.int64)
+                before, word = before[own[first]].view(np.int64), word[own[first]].view(np.int64)
+                yield pa.record_batch([pa.array(c) for c in (before, word, n, odd)], names=["before", "word", "n", "odd"])
 
     return count
 
 
-def _left_off(counts: DataFrame) -> Column:
-    """The discount of a count ``n``, from how many are 1, 2, 3 and 4."""
-    n1, n2, n3, n4 = (float(x) for x in counts.agg(*(F.count(F.when(F.col("n") == k, 1)) for k in (1, 2, 3, 4))).first())
-    found = (0.5, 1.0, 1.5)
-    if n1 and n2 and n3 and n4:
-        y = n1 / (n1 + 2 * n2)
-        found = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
-    d1, d2, d3 = (min(max(d, 0.1), k - 0.1) for k, d in enumerate(found, start=1))
-    return F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
+def _by_model(n: str = "n", odd: str = "odd") -> list[Column]:
+    """What each model has seen of a count: that of all texts, of half 1 and of half 0."""
+    return [F.col(n), F.col(odd), F.col(n) - F.col(odd)]
 
 
-@contextmanager
-def train(texts: DataFrame, text_col: str = "text") -> Iterator[tuple[DataFrame, float]]:
-    """Fit the model to all ``texts``; its table is there until the ``with`` block ends.
+def _left_off(counts: DataFrame, seen: list[Column]) -> list[Column]:
+    """For each of the counts ``seen`` its discount, from how many are 1, 2, 3 and 4."""
+    found = [float(x) for x in counts.agg(*(F.count_if(n == k) for n in seen for k in (1, 2, 3, 4))).first()]
+    discounts = []
+    for m, n in enumerate(seen):
+        n1, n2, n3, n4 = found[4 * m : 4 * m + 4]
+        off = (0.5, 1.0, 1.5)
+        if n1 and n2 and n3 and n4:
+            y = n1 / (n1 + 2 * n2)
+            off = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
+        d1, d2, d3 = (min(max(d, 0.1), k - 0.1) for k, d in enumerate(off, start=1))
+        discounts.append(F.when(n == 0, 0.0).when(n == 1, d1).when(n == 2, d2).otherwise(d3))
+    return discounts
 
-    Gives the weights (``key``, ``weight`` in bits, ``frequent``) of all words and
-    pairs, and the log2-probability of an unknown word. The log-probability of a text is that number for every word
-    and the end, plus its weights.
-    """
-    texts = texts.select(F.col(text_col).cast("string"))
-    parts = [texts.mapInArrow(_counter(k), "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n")) for k in range(ROUNDS)]
-    with ExitStack() as kept:
-        # Tables rather than checkpoints: Parquet takes half the space for these.
-        with ExitStack() as counts:
-            weights, unknown = _weights(reduce(DataFrame.unionByName, [counts.enter_context(brief_side_table(p, "word-pairs")) for p in parts]))
-            weights = kept.enter_context(brief_side_table(weights.mapInArrow(_keyed, "key long, weight float, frequent boolean"), "word-weights"))
-        yield weights, unknown
-
-
-def _weights(pairs: DataFrame) -> tuple[DataFrame, float]:
-    """``before``, ``word`` (null for a word alone), ``weight`` and ``frequent`` from the counts of all pairs; and the log2-probability of an unknown word."""
-    off_pair = _left_off(pairs)
-    contexts = pairs.withColumn("off", off_pair).groupBy("before").agg(F.sum("n").alias("total"), F.sum("off").alias("off_total"))
-    words = pairs.groupBy("word").agg(F.count("*").alias("n")).checkpoint()
-    words = words.withColumn("off", _left_off(words))
-    types, follows, off = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(1)), F.coalesce(F.sum("off"), F.lit(1.0))).first()
-    unknown = off / follows / (types + 1)
-    # Every word is also a context, the last one of a text that of the end mark.
-    vocabulary = words.join(contexts, words["word"] == contexts["before"]).select(
-        "word", "total", ((F.col("n") - F.col("off")) / follows + unknown).alias("alone"), (F.col("off_total") / F.col("total")).alias("below")
-    ).checkpoint()
-    tokens = vocabulary.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
-    single = vocabulary.select(F.col("word").alias("before"), F.lit(None).cast("long").alias("word"), (F.log2("alone") + F.log2("below") - float(np.log2(unknown))).alias("weight"), F.col("total").alias("n"))
-
-    # Most pairs are of two frequent words, at most ``FREQUENT`` of them: only the other pairs are shuffled to meet their words.
-    frequent = F.broadcast(vocabulary.where(F.col("total") * FREQUENT >= tokens))
-
-    def looked_up(pairs: DataFrame, words: DataFrame, how: str) -> DataFrame:
-        left = words.select(F.col("word").alias("before"), (F.col("total") * F.col("below")).alias("spare"))
-        return pairs.join(left, "before", how).join(words.select("word", "alone"), "word", how)
-
-    found = looked_up(pairs, frequent, "left")
-    others = found.where("spare IS NULL OR alone IS NULL").select("before", "word", "n")
-    double = found.where("spare IS NOT NULL AND alone IS NOT NULL").unionByName(looked_up(others, vocabulary.hint("merge"), "inner")).select(
-        "before", "word", F.log2(1 + (F.col("n") - off_pair) / (F.col("spare") * F.col("alone"))).alias("weight"), "n"
-    )
-    weights = single.unionByName(double).select("before", "word", F.col("weight").cast("float"), (F.col("n") * FREQUENT >= tokens).alias("frequent"))
-    return weights, float(np.log2(unknown))
 
+class _Model:
+    """The three models of trusted text: of all texts, of half 1 and of half 0.
+
+    ``texts`` has a text and its ``half``. The tables are there until ``kept`` is
+    closed. ``unknown`` has each model's log2-probability of an unknown word. The
+    log-probability of a text is that number for every word and the end, plus its weights.
+    """
 
-def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, texts: DataFrame, kept: ExitStack):
+        # Tables rather than checkpoints: Parquet takes half the space for these.
+        def table(df: DataFrame, name: str) -> DataFrame:
+            return kept.enter_context(brief_side_table(df, name))
+
+        counted = (texts.mapInArrow(_counter(k), "before long, word long, n long, odd long") for k in range(COUNT_ROUNDS))
+        sums = [F.sum(c).cast("int").alias(c) for c in ("n", "odd")]
+        self.pairs = reduce(DataFrame.unionByName, [table(c.groupBy("before", "word").agg(*sums), "word-pairs") for c in counted])
+        seen = _by_model()
+        self.off = _left_off(self.pairs, seen)
+        contexts = self.pairs.groupBy("before").agg(
+            F.sum("n").alias("total"), F.sum("odd").alias("odd_total"), *(F.sum(off).alias(f"spare{m}") for m, off in enumerate(self.off))
+        )
+        words = table(self.pairs.groupBy("word").agg(*(F.count_if(n > 0).alias(f"n{m}") for m, n in enumerate(seen))), "words")
+        follows = [F.col(f"n{m}") for m in range(3)]
+        off = _left_off(words, follows)
+        sums = words.agg(*(x for n, d in zip(follows, off) for x in (F.count_if(n > 0), F.coalesce(F.sum(n), F.lit(0)), F.coalesce(F.sum(d), F.lit(0.0))))).first()
+        # A model of nothing finds every word equally likely.
+        even = [(sums[3 * m + 2] or 1.0) / (sums[3 * m + 1] or 1) / (sums[3 * m] + 1) for m in range(3)]
+        self.unknown = [float(np.log2(x)) for x in even]
+        alone = [(n - d) / float(sums[3 * m + 1] or 1) + even[m] for m, (n, d) in enumerate(zip(follows, off))]
+        # Every word is also a context, the last one of a text that of the end mark.
+        below = [F.when(total > 0, F.col(f"spare{m}") / total).otherwise(1.0) for m, total in enumerate(_by_model("total", "odd_total"))]
+        self.vocabulary = table(
+            words.join(contexts, words["word"] == contexts["before"]).select(
+                "word", "total",
+                *(F.col(f"spare{m}").cast("float").alias(f"spare{m}") for m in range(3)),
+                *(alone[m].cast("float").alias(f"alone{m}") for m in range(3)),
+                *((F.log2(alone[m]) + F.log2(below[m]) - self.unknown[m]).cast("float").alias(f"weight{m}") for m in range(3)),
+            ),
+            "vocabulary",
+        )
+        self.tokens = self.vocabulary.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
+
+    def _is_frequent(self, n: str) -> Column:
+        return F.col(n) * F.lit(FREQUENT).cast("long") >= self.tokens
+
+    def _looked_up(self, pairs: DataFrame, words: DataFrame, how: str) -> DataFrame:
+        left = words.select(F.col("word").alias("before"), *(f"spare{m}" for m in range(3)))
+        return pairs.join(left, "before", how).join(words.select("word", *(f"alone{m}" for m in range(3))), "word", how)
+
+    def _keyed(self, words: DataFrame, pairs: DataFrame) -> DataFrame:
+        """``key`` and a weight in bits for each model, of ``words`` alone and of ``pairs`` that were looked up; 0 where a model holds neither."""
+        more = [F.when(n > 0, F.log2(1 + (n - off) / (F.col(f"spare{m}") * F.col(f"alone{m}")))).otherwise(0.0) for m, (n, off) in enumerate(zip(_by_model(), self.off))]
+        single = words.select(F.col("word").alias("before"), F.lit(None).cast("long").alias("word"), *WEIGHTS)
+        double = pairs.select("before", "word", *(w.cast("float").alias(name) for w, name in zip(more, WEIGHTS)))
+        return single.unionByName(double).mapInArrow(_with_keys, "key long, " + ", ".join(f"{w} float" for w in WEIGHTS))
+
+    def frequent(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted keys of the frequent words and pairs, 2 * ``FREQUENT`` at most, and a row of weights for each model."""
+        words = self.vocabulary.where(self._is_frequent("total"))
+        # The words of a frequent pair are frequent.
+        pairs = self._looked_up(self.pairs.where(self._is_frequent("n")), F.broadcast(words), "inner")
+        table = self._keyed(words, pairs).orderBy("key").toArrow()
+        # Without any, one key of no weight keeps the arrays from being empty.
+        return (table["key"].to_numpy(), np.stack([table[w].to_numpy() for w in WEIGHTS])) if len(table) else (np.zeros(1, dtype=np.int64), np.zeros((3, 1), dtype=np.float32))
+
+    def rare(self, part: int) -> DataFrame:
+        """Keys and weights of the other words and pairs, those whose first word belongs to the ``part``-th of ``SCORE_ROUNDS`` parts."""
+        def own(word: str) -> Column:
+            return F.col(word).bitwiseAND(F.lit(SCORE_ROUNDS - 1).cast("long")) == part
+
+        pairs = self.pairs.where(own("before") & ~self._is_frequent("n"))
+        # Most pairs are of two frequent words, at most ``FREQUENT`` of them: only the other pairs are shuffled to meet their words.
+        found = self._looked_up(pairs, F.broadcast(self.vocabulary.where(self._is_frequent("total"))), "left")
+        others = found.where("spare0 IS NULL OR alone0 IS NULL").select("before", "word", "n", "odd")
+        looked_up = found.where("spare0 IS NOT NULL AND alone0 IS NOT NULL").unionByName(self._looked_up(others, self.vocabulary.hint("merge"), "inner"))
+        return self._keyed(self.vocabulary.where(own("word") & ~self._is_frequent("total")), looked_up)
+
+
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The key of each pair, or of the first word alone where the second is null."""
     for batch in batches:
         before, word = (batch.column(c).fill_null(0).to_numpy().view(np.uint64) for c in (0, 1))
         single = batch.column(1).is_null().to_numpy(zero_copy_only=False)
         key = np.where(single, before, _pair_keys(before, word)).view(np.int64)
-        yield pa.record_batch([pa.array(key), batch.column(2), batch.column(3)], names=["key", "weight", "frequent"])
-
+        yield pa.record_batch([pa.array(key), *batch.columns[2:]], names=["key", *WEIGHTS])
 
-def _frequent(weights: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and weights of the frequent words and pairs, 2 * ``FREQUENT`` at most."""
-    table = weights.where("frequent").select("key", "weight").orderBy("key").toArrow()
-    # Without any, one key of no weight keeps the arrays from being empty.
-    return (table["key"].to_numpy(), table["weight"].to_numpy()) if len(table) else (np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.float32))
 
-
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """The fixed-size bitmap of the 64-bit numbers ``key``, put together by Spark in 64-bit pieces."""
+def _bitmaps(keys: DataFrame, *held: Column) -> np.ndarray:
+    """For each condition in ``held`` a fixed-size bitmap of the 64-bit numbers ``key`` that meet it, put together by Spark in 64-bit pieces."""
     place = F.shiftrightunsigned("key", 64 - BITMAP_BITS)
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - BITMAP_BITS}) & 63 AS int))")
-    found = keys.groupBy(F.shiftright(place, 6).alias("piece")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    words = np.zeros(1 << (BITMAP_BITS - 6), dtype="<i8")
-    words[found["piece"].to_numpy()] = found["bits"].to_numpy()
+    bits = [F.bit_or(F.when(h, bit).otherwise(F.lit(0).cast("long"))).alias(f"bits{k}") for k, h in enumerate(held)]
+    found = keys.groupBy(F.shiftright(place, 6).alias("piece")).agg(*bits).toArrow()
+    words = np.zeros((len(held), 1 << (BITMAP_BITS - 6)), dtype="<i8")
+    for k in range(len(held)):
+        words[k, found["piece"].to_numpy()] = found[f"bits{k}"].to_numpy()
     return words.view(np.uint8)
 
 
-def _scorer(frequent, bitmap=None):
-    """Per text its length and the sum of its frequent weights; with a bitmap, its other words and pairs whose bit is set instead."""
+def _scorer(frequent, bitmaps, part: int):
+    """Of every text the words and pairs of one part of ``SCORE_ROUNDS``: a row with the ``sum`` of its frequent weights and its length ``n``, and a row for each other key that its model may hold."""
+    rounds = SCORE_ROUNDS
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, weights = frequent.value
-        bits = None if bitmap is None else bitmap.value
+        halves = bitmaps.value
+        bits = np.concatenate([halves[0] | halves[1], halves[0], halves[1]])
         for batch in batches:
-            for first, last, text, before, word, pair in _pairs(batch.column(1)):
-                text, keys = np.concatenate([text, text]), np.concatenate([before, pair]).view(np.int64)
+            ids, models = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for first, last, text, before, _, pair in _pairs(batch.column(2)):
+                rows, model = ids[first:last], models[first:last]
+                steps = np.bincount(text, minlength=last - first)
+                own = before % np.uint64(rounds) == part
+                text, keys = np.tile(text[own], 2), np.concatenate([before[own], pair[own]]).view(np.int64)
                 at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
                 found = known[at] == keys
-                rows = batch.column(0).slice(first, last - first)
-                if bits is not None:
-                    left = np.flatnonzero(~found & _held(bits, keys))
-                    _, one, n = np.unique(mix64(text[left].astype(np.uint64)) ^ keys[left].view(np.uint64), return_index=True, return_counts=True)
-                    # Sorted by text, equal row keys lie together and take little room in the shuffle.
-                    order = np.argsort(text[left[one]], kind="stable")
-                    at = left[one[order]]
-                    yield pa.record_batch([rows.take(pa.array(text[at])), pa.array(keys[at]), pa.array(n[order], pa.int32())], names=["row", "key", "n"])
-                else:
-                    sums = np.bincount(text[found], weights=weights[at[found]], minlength=last - first)
-                    yield pa.record_batch(
-                        [rows, pa.array(np.bincount(text, minlength=last - first) // 2, pa.int64()), pa.array(sums, pa.float64())],
-                        names=["row", "steps", "sum"],
-                    )
+                sums = np.bincount(text[found], weights=weights[model[text[found]], at[found]], minlength=last - first)
+                left = np.flatnonzero(~found)
+                left = left[_held(bits, keys[left], model[text[left]])]
+                _, one, n = np.unique(mix64(text[left].astype(np.uint64)) ^ keys[left].view(np.uint64), return_index=True, return_counts=True)
+                # Sorted by text, equal row keys lie together and take little room in the shuffle.
+                order = np.argsort(text[left[one]], kind="stable")
+                at, n = left[one[order]], n[order]
+                # A row with a sum needs no weight; the text's own key spreads these rows.
+                columns = [np.concatenate(c) for c in ((rows, rows[text[at]]), (rows, keys[at]), (model, model[text[at]]), (steps, n))]
+                sums = pa.concat_arrays([pa.array(sums, pa.float64()), pa.nulls(len(at), pa.float64())])
+                yield pa.record_batch([*(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int64()))), sums], names=["row", "key", "model", "n", "sum"])
 
     return score
 
 
-def _held(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether the bit of each key is set."""
+def _held(bitmaps: np.ndarray, keys: np.ndarray, which: np.ndarray | int = 0) -> np.ndarray:
+    """Whether the bit of each key is set in the bitmap ``which`` of those that lie one behind the other."""
     place = keys.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
-    return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    return (bitmaps[(place >> np.uint64(3)).astype(np.int64) + which * (1 << (BITMAP_BITS - 3))] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def text_bits(rows: DataFrame, trusted: DataFrame, text_col: str = "text") -> DataFrame:
     """Bits per word of texts under a model of ``trusted``; ``rows`` has a struct ``row`` with a ``key``, and ``text``.
 
-    Returns ``row``, ``steps`` (words and the end; 0 without words) and ``bits``
-    (null without words). Rows with equal keys must have equal texts.
+    Where ``trusted`` has a column ``half`` (0 or 1), a row whose struct has a
+    ``half`` too is judged by a model of the other half alone. Returns ``row``,
+    ``steps`` (words and the end; 0 without words) and ``bits`` (null without
+    words). Rows with equal keys must have equal texts.
     """
-    checkpoint_root(rows.sparkSession)
-    with brief_shuffles(rows.sparkSession), train(trusted, text_col) as (weights, unknown):
-        context, rare = rows.sparkSession.sparkContext, weights.where("NOT frequent").select("key", "weight")
-        frequent, bitmap = context.broadcast(_frequent(weights)), context.broadcast(_bitmap(rare))
-        row_type = rows.schema["row"].dataType.simpleString()
-        scored = rows.select("row", "text").mapInArrow(_scorer(frequent), f"row {row_type}, steps long, sum double").checkpoint()
-        others = rows.select("row.key", "text").mapInArrow(_scorer(frequent, bitmap), "row long, key long, n int")
-        found = others.join(rare.hint("merge"), "key").groupBy("row").agg(F.sum(F.col("n") * F.col("weight")).alias("more"))
-        # Equal rows were summed up together, so each gets its part.
-        copies = scored.groupBy("row.key").agg(F.count("*").alias("copies"))
-        more = copies.join(found, copies["key"] == found["row"]).select("key", (F.col("more") / F.col("copies")).alias("more"))
-        return scored.withColumn("key", F.col("row.key")).join(more, "key", "left").select(
-            "row", "steps", F.when(F.col("steps") > 0, -(F.col("sum") + F.coalesce("more", F.lit(0.0))) / F.col("steps") - unknown).alias("bits")
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    half = F.coalesce("half", F.lit(0)) if "half" in trusted.columns else F.lit(0)
+    texts = trusted.select(F.col(text_col).cast("string"), half.cast("int").alias("half"))
+    model = F.coalesce(F.col("row.half") + 1, F.lit(0)) if "half" in rows.schema["row"].dataType.names else F.lit(0)
+    asked = rows.select("row.key", model.cast("int").alias("model"), "text")
+    value = F.coalesce("sum", F.col("n") * F.when(F.col("model") == 0, F.col("weight0")).when(F.col("model") == 1, F.col("weight1")).otherwise(F.col("weight2")))
+    steps = F.when(F.col("sum").isNotNull(), F.col("n"))
+    parts = []
+    with brief_shuffles(spark), ExitStack() as kept:
+        fitted = _Model(texts, kept)
+        frequent = spark.sparkContext.broadcast(fitted.frequent())
+        for part in range(SCORE_ROUNDS):
+            with brief_side_table(fitted.rare(part), "word-weights") as rare:
+                bitmaps = spark.sparkContext.broadcast(_bitmaps(rare, F.col("weight1") != 0, F.col("weight2") != 0))
+                found = asked.mapInArrow(_scorer(frequent, bitmaps, part), "row long, key long, model int, n long, sum double").join(rare.hint("merge"), "key", "left")
+                # Equal rows are summed up together, steps and all.
+                parts.append(found.groupBy("row").agg(F.sum(value).alias("sum"), F.sum(steps).alias("all_steps"), F.max(steps).alias("steps")).checkpoint())
+                bitmaps.destroy()
+        frequent.destroy()
+        sums = reduce(DataFrame.unionByName, parts).groupBy(F.col("row").alias("key")).agg(F.sum("sum").alias("sum"), F.max("all_steps").alias("all_steps"), F.max("steps").alias("steps"))
+        unknown = F.get(F.array(*map(F.lit, fitted.unknown)), model)
+        return rows.select("row", F.col("row.key").alias("key")).join(sums, "key").select(
+            "row", "steps", F.when(F.col("steps") > 0, -F.col("sum") / F.col("all_steps") - unknown).alias("bits")
         ).checkpoint()
 
 
@@ -231,7 +287,7 @@ def _with_half(rows: DataFrame, ids: DataFrame) -> DataFrame:
     that it mistakes are found by a join without the texts, and few.
     """
     spark = rows.sparkSession
-    bitmap = spark.sparkContext.broadcast(_bitmap(ids.select(F.xxhash64("id").alias("key"))))
+    bitmap = spark.sparkContext.broadcast(_bitmaps(ids.select(F.xxhash64("id").alias("key")), F.lit(True))[0])
 
     @F.arrow_udf("boolean")
     def listed(keys: pa.Array) -> pa.Array:
@@ -260,9 +316,7 @@ def score_perplexity(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id"
     text = F.col(text_col).cast("string")
     row = F.struct(F.xxhash64(id_col, text).alias("key"), F.col(id_col).cast("long").alias("id"), F.col(lang_col).cast("string").alias("lang"))
     rows = _with_half(docs.select(row.alias("row"), text.alias("text")), ids)
-    half = F.col("row.half")
-    parts = [(half.isNull(), half.isNotNull()), (half == 0, half == 1), (half == 1, half == 0)]
-    judged = reduce(DataFrame.unionByName, [text_bits(rows.where(these), rows.where(model)) for these, model in parts])
+    judged = text_bits(rows, rows.where("row.half IS NOT NULL").select("text", "row.half"))
     scored = judged.select("row.*", "steps", "bits", F.coalesce("row.lang", F.lit("")).alias("_lang"))
 
     def quartiles(bits: Column) -> Column:
