@@ -14,7 +14,7 @@ white space, ``A-Z`` as ``a-z``, and known by 64-bit hashes.
   join of the documents' words and pairs with the weights, by key, scores them.
 * **Frequent keys.** At most ``FREQUENT`` words and as many pairs make up a
   ``FREQUENT``-th of the trusted text each. Tasks look these up themselves, so
-  no common word has all its rows in one task.
+  no common word has all its rows in one task. The table of frequent keys stays small enough to be searched fast.
 * **Bitmap.** Words and pairs that the model does not hold add nothing to a score. A bitmap of fixed size lets tasks drop
   nearly all of them before the join.
 * **Trusted text** all counts in the model that judges the other documents. As that model knows it by heart, a trusted text
@@ -41,11 +41,11 @@ from spokewise.llm.words import mix64, word_chunks
 from spokewise.session import brief_shuffles, checkpoint_root, scratch_path
 from spokewise.sources.tables import brief_side_table, write_side_table
 
-FREQUENT = 1 << 22
+FREQUENT = 1 << 20
 BITMAP_BITS = 26
+#: Powers of two, the second one at least as large: the pairs looked up in a round were counted in one.
 COUNT_ROUNDS = 2
-#: A power of two.
-SCORE_ROUNDS = 4
+SCORE_ROUNDS = 8
 FENCE = 3.0
 CHANCE_BITS = 12.0
 
@@ -56,19 +56,19 @@ def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix64(before * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
-def _pairs(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Rows ``first`` to ``last``, and for every pair of neighbours its text (from 0), first word, second word and key.
+def _pairs(texts: pa.Array, part: int, rounds: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows ``first`` to ``last``, the number of pairs in each, and text (from 0), first and second word of those pairs
+    whose first word belongs to the ``part``-th of ``rounds`` parts.
 
-    A text of n words has n + 1 pairs; one without words has none.
+    A text of n words has n + 1 pairs of neighbours; one without words has none.
     """
     for chunk in word_chunks(texts):
         lengths = np.diff(chunk.bounds)
         worded = np.flatnonzero(lengths)
         marked = np.append(np.insert(chunk.hashes, chunk.bounds[worded], 0), np.uint64(0))
-        before, word = marked[:-1], marked[1:]
-        if not len(worded):
-            before = word = marked[:0]
-        yield chunk.first, chunk.last, np.repeat(worded, lengths[worded] + 1), before, word, _pair_keys(before, word)
+        steps = np.where(lengths > 0, lengths + 1, 0)
+        own = np.flatnonzero(marked[: steps.sum()] & np.uint64(rounds - 1) == part)
+        yield chunk.first, chunk.last, steps, np.repeat(np.arange(len(steps)), steps)[own], marked[own], marked[own + 1]
 
 
 def _counter(part: int):
@@ -78,11 +78,10 @@ def _counter(part: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             half = batch.column(1).to_numpy()
-            for start, stop, text, before, word, pair in _pairs(batch.column(0)):
-                own = np.flatnonzero(before % np.uint64(rounds) == part)
-                _, first, where, n = np.unique(pair[own], return_index=True, return_inverse=True, return_counts=True)
-                odd = np.bincount(where, weights=half[start:stop][text[own]], minlength=len(n)).astype(np.int64)
-                before, word = before[own[first]].view(np.int64), word[own[first]].view(np.int64)
+            for start, stop, _, text, before, word in _pairs(batch.column(0), part, rounds):
+                _, first, where, n = np.unique(_pair_keys(before, word), return_index=True, return_inverse=True, return_counts=True)
+                odd = np.bincount(where, weights=half[start:stop][text], minlength=len(n)).astype(np.int64)
+                before, word = before[first].view(np.int64), word[first].view(np.int64)
                 yield pa.record_batch([pa.array(c) for c in (before, word, n, odd)], names=["before", "word", "n", "odd"])
 
     return count
@@ -123,7 +122,8 @@ class _Model:
 
         counted = (texts.mapInArrow(_counter(k), "before long, word long, n long, odd long") for k in range(COUNT_ROUNDS))
         sums = [F.sum(c).cast("int").alias(c) for c in ("n", "odd")]
-        self.pairs = reduce(DataFrame.unionByName, [table(c.groupBy("before", "word").agg(*sums), "word-pairs") for c in counted])
+        self.counted = [table(c.groupBy("before", "word").agg(*sums), "word-pairs") for c in counted]
+        self.pairs = reduce(DataFrame.unionByName, self.counted)
         seen = _by_model()
         self.off = _left_off(self.pairs, seen)
         contexts = self.pairs.groupBy("before").agg(
@@ -178,7 +178,7 @@ class _Model:
         def own(word: str) -> Column:
             return F.col(word).bitwiseAND(F.lit(SCORE_ROUNDS - 1).cast("long")) == part
 
-        pairs = self.pairs.where(own("before") & ~self._is_frequent("n"))
+        pairs = self.counted[part % len(self.counted)].where(own("before") & ~self._is_frequent("n"))
         # Most pairs are of two frequent words, at most ``FREQUENT`` of them: only the other pairs are shuffled to meet their words.
         found = self._looked_up(pairs, F.broadcast(self.vocabulary.where(self._is_frequent("total"))), "left")
         others = found.where("spare0 IS NULL OR alone0 IS NULL").select("before", "word", "n", "odd")
@@ -217,11 +217,9 @@ def _scorer(frequent, bitmaps, part: int):
         bits = np.concatenate([halves[0] | halves[1], halves[0], halves[1]])
         for batch in batches:
             ids, models = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for first, last, text, before, _, pair in _pairs(batch.column(2)):
+            for first, last, steps, text, before, word in _pairs(batch.column(2), part, rounds):
                 rows, model = ids[first:last], models[first:last]
-                steps = np.bincount(text, minlength=last - first)
-                own = before % np.uint64(rounds) == part
-                text, keys = np.tile(text[own], 2), np.concatenate([before[own], pair[own]]).view(np.int64)
+                text, keys = np.tile(text, 2), np.concatenate([before, _pair_keys(before, word)]).view(np.int64)
                 at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
                 found = known[at] == keys
                 sums = np.bincount(text[found], weights=weights[model[text[found]], at[found]], minlength=last - first)
